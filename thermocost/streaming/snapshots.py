@@ -1,0 +1,54 @@
+"""Per-run snapshots written by streaming micro-batches.
+
+A run is the unit of recomputation: each micro-batch recomputes the runs it
+touched and writes their complete rows under ``rows/batch_id=<n>``, plus the
+list of runs it touched under ``touched/batch_id=<n>``. A reader takes, for
+every run, the rows of the newest batch that touched it, so a run's rows are
+replaced as a whole (a run that ends with no rows reads as empty).
+
+Replaying a batch after a failure overwrites the same two folders with the same
+content, so the result does not depend on retries; old batch folders are never
+modified. Readers never see a half-written batch because the ``touched`` entry
+is written after the rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class RunSnapshots:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _exists(self, sub: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
+        return p.getFileSystem(conf).exists(p)
+
+    def write(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Replace the rows of the ``touched`` runs by ``rows`` (batch ``batch_id``)."""
+        names = [f.name for f in self.schema.fields]
+        rows.select(*names).write.mode("overwrite").parquet(f"{self.path}/rows/batch_id={batch_id}")
+        touched.select("run_id").distinct().write.mode("overwrite").parquet(
+            f"{self.path}/touched/batch_id={batch_id}"
+        )
+
+    def read(self) -> DataFrame:
+        """Current rows: per run, those of the newest batch that touched it."""
+        if not self._exists("touched"):
+            return self.spark.createDataFrame([], self.schema)
+        touched = self.spark.read.schema("run_id string, batch_id bigint").parquet(f"{self.path}/touched")
+        newest = touched.groupBy("run_id").agg(F.max("batch_id").alias("batch_id"))
+        rows_schema = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
+        rows = self.spark.read.schema(rows_schema).parquet(f"{self.path}/rows")
+        return rows.join(newest, ["run_id", "batch_id"], "left_semi").drop("batch_id")
+
+    def read_runs(self, runs: DataFrame) -> DataFrame:
+        """Current rows of the given runs only."""
+        return self.read().join(runs.select("run_id").distinct(), "run_id", "left_semi")
