@@ -3,7 +3,9 @@
 Scenario tables hold inclusive hour ranges. They are expanded to one row per
 covered hour of day (at most 24 per name), so the overlay is an equi-join on
 (name, hour) rather than a range join; where ranges of one kind overlap, the
-rule with the smallest ``hour_from`` wins. The expanded tables are bounded by
+rule with the smallest ``hour_from`` wins, then the narrowest range (smallest
+``hour_to``), then the smallest value, so ties resolve the same way on every
+run. The expanded tables are bounded by
 24 x names and are broadcast after a size check. Nothing is written.
 """
 
@@ -20,12 +22,18 @@ from .marts import daily_from_hourly
 
 
 def _per_hour(rules: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """One row per (keys, hour of day) covered by a range; smallest ``hour_from`` wins."""
-    hours = F.sequence(F.greatest(F.col("hour_from"), F.lit(0)), F.least(F.col("hour_to"), F.lit(23)))
-    covered = rules.where(F.col("hour_from") <= F.col("hour_to")).select(
-        *keys, "hour_from", value, F.explode(hours).alias("hour")
-    ).where(F.col("hour").between(0, 23))
-    return covered.groupBy(*keys, "hour").agg(F.min_by(value, "hour_from").alias(value))
+    """One row per (keys, hour of day) covered by a range.
+
+    The covering rule with the smallest ``hour_from`` wins; ties go to the
+    smaller ``hour_to``, then to the smaller value.
+    """
+    first = F.greatest(F.col("hour_from"), F.lit(0))
+    last = F.least(F.col("hour_to"), F.lit(23))
+    covered = rules.where(first <= last).select(
+        *keys, "hour_from", "hour_to", value, F.explode(F.sequence(first, last)).alias("hour")
+    )
+    best = F.min(F.struct("hour_from", "hour_to", value))
+    return covered.groupBy(*keys, "hour").agg(best.getField(value).alias(value))
 
 
 def scenario_overlay(
