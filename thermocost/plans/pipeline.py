@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, DEFAULT_MODEL, CostModel
 from ..operators import dimension, ingest, marts, quality, reports, runs, staging
+from .. import schemas
 from ..schemas import STAGING, columns
 from ..functions.ordering import bounded_broadcast
 from ..session import scratch_path
@@ -55,49 +56,73 @@ def ingest_job(
     logged_at: datetime | None = None,
     source_tz: str = "UTC",
     model: CostModel = DEFAULT_MODEL,
-) -> DataFrame:
+) -> tuple[DataFrame, str]:
     """Stage the rows of open runs and close every open run, in one commit.
 
     Rows get load sequence numbers above everything already logged, so they
     win over earlier loads of the same keys. Staged rows and ledger closes are
     committed together: a stop before the commit leaves both unchanged, and a
-    rerun finds the same open runs.
+    rerun finds the same open runs. Returns the per-run stats and the folder
+    of the rows this ingest staged.
     """
     dim = wh.read("dim_location")
     dimension.require_active(dim)
-    plan = ingest.IngestPlan(forecast_payloads, price_payloads, wh.read("run_ledger"), dim, source_tz, model)
-    base = wh.max_seq("weather_hourly_raw")
-    logged = (
-        plan.rows.withColumn("load_seq", F.lit(base + 1) + F.monotonically_increasing_id())
-    )
-    rows_path = wh.stage("weather_hourly_raw", logged)
-    top = wh.spark.read.parquet(rows_path).agg(F.max("load_seq")).first()[0]
-    stamp = logged_at or datetime.now(timezone.utc)
-    ledger_path = wh.stage("run_ledger", plan.ledger_rows(stamp))
+    plan = ingest.IngestPlan(forecast_payloads, price_payloads, wh.read("run_ledger"), dim, source_tz, model).cache()
+    try:
+        base = wh.max_seq("weather_hourly_raw")
+        logged = plan.rows.withColumn("load_seq", F.lit(base + 1) + F.monotonically_increasing_id())
+        rows_path = wh.stage("weather_hourly_raw", logged)
+        top = wh.spark.read.parquet(rows_path).agg(F.max("load_seq")).first()[0]
+        stamp = logged_at or datetime.now(timezone.utc)
+        stats_path = scratch_path(wh.spark, "ingest-stats")
+        plan.stats.write.parquet(stats_path)
+        stats = wh.spark.read.parquet(stats_path)
+        ledger_path = wh.stage("run_ledger", plan.ledger_rows(stamp, stats))
+    finally:
+        plan.release()
     wh.commit([
         ("weather_hourly_raw", rows_path, "append", top if top is not None else base),
         ("run_ledger", ledger_path, "append", None),
     ])
-    return plan.stats
+    return stats, rows_path
 
 
 # ---- marts -------------------------------------------------------------------------------
 
 
-def quarantined_rows(current: DataFrame, dim: DataFrame) -> DataFrame:
-    """Staging rows that cannot enter the marts, each with the first rule it breaks."""
-    known = dim.select("location_id").distinct().withColumn("_known", F.lit(True))
-    rule = (
-        F.when(F.col("_known").isNull(), F.lit("foreign_key_location"))
-        .when(F.col("forecast_time").isNull(), F.lit("not_null:forecast_time"))
-        .when(F.col("price_eur_mwh").isNotNull() & F.col("temperature_c").isNull(), F.lit("not_null:temperature_c"))
-    )
-    return (
-        current.join(bounded_broadcast(known), "location_id", "left")
-        .withColumn("rule", rule)
+def quarantined_rows(raw: DataFrame, fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Staging rows that cannot enter the marts, each with the first rule it breaks.
+
+    An unknown location or a NULL time is a property of the key, so those rows
+    are picked from the load log directly; priced keys without a temperature
+    are read from the written fact. Only the picked rows are merged in full
+    (with names and URLs), so this never reduces the whole log a second time.
+    """
+    known = bounded_broadcast(dim.select("location_id").distinct().withColumn("_known", F.lit(True)))
+    by_key = (
+        raw.join(known, "location_id", "left")
+        .withColumn(
+            "rule",
+            F.when(F.col("_known").isNull(), F.lit("foreign_key_location")).when(
+                F.col("forecast_time").isNull(), F.lit("not_null:forecast_time")
+            ),
+        )
         .where(F.col("rule").isNotNull())
-        .select(*columns(STAGING), "rule")
     )
+    key_rules = by_key.select("run_id", "location_id", "forecast_time", "rule").dropDuplicates(
+        ["run_id", "location_id", "forecast_time"]
+    )
+    keyed = staging.upsert_staging(by_key.drop("_known", "rule")).alias("s").join(
+        key_rules.alias("k"),
+        (F.col("s.run_id") == F.col("k.run_id"))
+        & (F.col("s.location_id") == F.col("k.location_id"))
+        & F.col("s.forecast_time").eqNullSafe(F.col("k.forecast_time")),
+    ).select(*[F.col(f"s.{c}") for c in columns(STAGING)], F.col("k.rule"))
+    no_temp = fact.where(F.col("temperature_c").isNull()).select("run_id", "location_id", "forecast_time")
+    unscored = staging.upsert_staging(
+        raw.join(no_temp, ["run_id", "location_id", "forecast_time"], "left_semi")
+    ).withColumn("rule", F.lit("not_null:temperature_c"))
+    return keyed.unionByName(unscored)
 
 
 def _violations(df: DataFrame, key: list[str], not_null: list[str]) -> dict[str, int]:
@@ -117,15 +142,20 @@ def rebuild_marts_job(wh: Warehouse, seed: DataFrame, model: CostModel = DEFAULT
     validated while still invisible and switched together in one commit.
     """
     dim, _ = refresh_dimension_job(wh, seed)
-    current = staging.upsert_staging(wh.read("weather_hourly_raw"))
+    raw = wh.read("weather_hourly_raw")
+    # Current staging without its text columns: the marts do not need them, and
+    # without them the reduction is a hash aggregation.
+    measured = staging.upsert_staging(raw).select(
+        "run_id", "location_id", "forecast_time", "temperature_c", "price_eur_mwh", "fetched_at"
+    )
     spark = wh.spark
-    fact_path = wh.stage("fact_weather_forecast", marts.build_fact(current, dim), ["run_id", "location_id"])
+    fact_path = wh.stage("fact_weather_forecast", marts.build_fact(measured, dim), ["run_id", "location_id"])
     fact = spark.read.parquet(fact_path)
     hourly_path = wh.stage("hourly_weather_score", marts.hourly_weather_score(fact, dim, model), ["run_id", "location_id"])
     hourly = spark.read.parquet(hourly_path)
     daily_path = wh.stage("daily_weather_summary", marts.daily_from_hourly(hourly, model), ["run_id", "location_id"])
     daily = spark.read.parquet(daily_path)
-    quarantine_path = wh.stage("quarantine", quarantined_rows(current, dim))
+    quarantine_path = wh.stage("quarantine", quarantined_rows(raw, fact, dim))
     problems = {}
     key = ["run_id", "location_id", "forecast_time"]
     problems.update({f"fact {k}": v for k, v in _violations(fact, key, key + ["forecast_date"]).items()})
@@ -260,10 +290,8 @@ def ingest_new_runs(spark: SparkSession, root: str, source_tz: str = "UTC") -> D
     """Ingest the landed responses of open runs; returns the rows staged by this ingest."""
     wh = new_warehouse(spark, root, "ingest")
     t = Inputs(spark, root)
-    before = wh.max_seq("weather_hourly_raw")
-    ingest_job(wh, t.forecast_payloads, t.price_payloads, source_tz=source_tz)
-    staged = wh.read("weather_hourly_raw").where(F.col("load_seq") > F.lit(before))
-    return staged.select(*columns(STAGING))
+    _, rows_path = ingest_job(wh, t.forecast_payloads, t.price_payloads, source_tz=source_tz)
+    return spark.read.schema(schemas.WEATHER_HOURLY_RAW).parquet(rows_path).select(*columns(STAGING))
 
 
 def quality_suite(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
