@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.ordering import bounded_broadcast
 from ..schemas import STAGING, WEATHER_HOURLY_RAW, columns
 
 KEY = ["run_id", "location_id", "forecast_time"]
@@ -88,8 +89,10 @@ def constraint_violations(raw: DataFrame, ledger: DataFrame, dim: DataFrame) ->
     stack = ", ".join(f"'not_null:{c}', `not_null:{c}`" for c in NOT_NULL_COLUMNS)
     null_rows = nulls.selectExpr(f"stack({len(NOT_NULL_COLUMNS)}, {stack}) as (rule, violations)")
     dup_keys = raw.groupBy(*KEY).count().where(F.col("count") > 1)
-    runs = ledger.select("run_id").distinct()
-    locations = dim.select("location_id").distinct()
+    # Parent keys are broadcast only when counted below the bound; otherwise the
+    # anti joins shuffle and adaptive execution splits a hot location's rows.
+    runs = bounded_broadcast(ledger.select("run_id").distinct())
+    locations = bounded_broadcast(dim.select("location_id").distinct())
     fk_run = raw.join(runs, "run_id", "left_anti")
     fk_loc = raw.join(locations, "location_id", "left_anti")
     counted = [

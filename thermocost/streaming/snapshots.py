@@ -1,54 +1,102 @@
 """Per-run snapshots written by streaming micro-batches.
 
 A run is the unit of recomputation: each micro-batch recomputes the runs it
-touched and writes their complete rows under ``rows/batch_id=<n>``, plus the
-list of runs it touched under ``touched/batch_id=<n>``. A reader takes, for
-every run, the rows of the newest batch that touched it, so a run's rows are
-replaced as a whole (a run that ends with no rows reads as empty).
-
-Replaying a batch after a failure overwrites the same two folders with the same
-content, so the result does not depend on retries; old batch folders are never
-modified. Readers never see a half-written batch because the ``touched`` entry
-is written after the rows.
+touched and writes their complete rows under
+``rows/batch_id=<n>/write_id=<id>``, then the list of runs it touched under
+``touched/batch_id=<n>/write_id=<id>``. A reader takes, for every run, the rows
+of the newest batch that touched it, from one completed attempt of that batch,
+so a run's rows are replaced as a whole (a run that ends with no rows reads as
+empty).
+
+Every attempt writes new folders and nothing is ever overwritten or deleted. A
+replayed batch computes the same rows as its earlier attempt, so whichever
+completed attempt a reader picks gives the same result; an attempt that died
+before writing its ``touched`` entry is invisible.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
 class RunSnapshots:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _exists(self, sub: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
-        return p.getFileSystem(conf).exists(p)
-
     def write(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
         """Replace the rows of the ``touched`` runs by ``rows`` (batch ``batch_id``)."""
         names = [f.name for f in self.schema.fields]
-        rows.select(*names).write.mode("overwrite").parquet(f"{self.path}/rows/batch_id={batch_id}")
-        touched.select("run_id").distinct().write.mode("overwrite").parquet(
-            f"{self.path}/touched/batch_id={batch_id}"
+        write_id = uuid.uuid4().hex
+        rows.select(*names).write.mode("errorifexists").parquet(
+            f"{self.path}/rows/batch_id={batch_id}/write_id={write_id}"
+        )
+        touched.select("run_id").distinct().write.mode("errorifexists").parquet(
+            f"{self.path}/touched/batch_id={batch_id}/write_id={write_id}"
         )
 
     def read(self) -> DataFrame:
         """Current rows: per run, those of the newest batch that touched it."""
-        if not self._exists("touched"):
+        if not _exists(self.spark, f"{self.path}/touched"):
             return self.spark.createDataFrame([], self.schema)
-        touched = self.spark.read.schema("run_id string, batch_id bigint").parquet(f"{self.path}/touched")
-        newest = touched.groupBy("run_id").agg(F.max("batch_id").alias("batch_id"))
-        rows_schema = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
+        touched = self.spark.read.schema("run_id string, batch_id bigint, write_id string").parquet(
+            f"{self.path}/touched"
+        )
+        # One completed attempt per batch; all completed attempts hold the same rows.
+        chosen = touched.groupBy("batch_id").agg(F.min("write_id").alias("write_id"))
+        newest = (
+            touched.join(chosen, ["batch_id", "write_id"], "left_semi")
+            .groupBy("run_id")
+            .agg(F.max(F.struct("batch_id", "write_id")).alias("b"))
+            .select("run_id", "b.batch_id", "b.write_id")
+        )
+        rows_schema = T.StructType(
+            list(self.schema.fields)
+            + [T.StructField("batch_id", T.LongType()), T.StructField("write_id", T.StringType())]
+        )
         rows = self.spark.read.schema(rows_schema).parquet(f"{self.path}/rows")
-        return rows.join(newest, ["run_id", "batch_id"], "left_semi").drop("batch_id")
+        return rows.join(newest, ["run_id", "batch_id", "write_id"], "left_semi").drop("batch_id", "write_id")
 
     def read_runs(self, runs: DataFrame) -> DataFrame:
         """Current rows of the given runs only."""
         return self.read().join(runs.select("run_id").distinct(), "run_id", "left_semi")
+
+
+class LandedLog:
+    """Append-only landing of micro-batch input rows, one new folder per attempt.
+
+    A replayed batch lands its rows again in a new folder; readers take one
+    attempt per batch, so nothing is counted twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def land(self, rows: DataFrame, batch_id: int) -> None:
+        write_id = uuid.uuid4().hex
+        rows.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/write_id={write_id}")
+
+    def read(self) -> DataFrame:
+        if not _exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        schema = T.StructType(
+            list(self.schema.fields)
+            + [T.StructField("batch_id", T.LongType()), T.StructField("write_id", T.StringType())]
+        )
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        chosen = rows.groupBy("batch_id").agg(F.min("write_id").alias("write_id"))
+        return rows.join(F.broadcast(chosen), ["batch_id", "write_id"], "left_semi").drop("batch_id", "write_id")
