@@ -201,6 +201,11 @@ def quality_job(
         as_of,
         model,
     )
+    return store_quality_results(wh, results, enforce)
+
+
+def store_quality_results(wh: Warehouse, results: DataFrame, enforce: bool = True) -> DataFrame:
+    """Replace the stored check results (no history), then apply the gate."""
     wh.replace({"test_results": results})
     stored = wh.read("test_results")
     if enforce:
@@ -295,14 +300,21 @@ def ingest_new_runs(spark: SparkSession, root: str, source_tz: str = "UTC") -> D
 
 
 def quality_suite(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild the marts, run and store the checks; returns the stored results.
+    """Run the fourteen checks on the latest run, store them, and return the stored rows.
 
-    The gate is not enforced here so the results can be inspected; the
-    command-line ``test`` and ``run-all`` commands exit with failure instead.
+    The checks read the latest-run views of ``root`` (the run filter reaches the
+    staging scan, so only that run is reduced and scored). The gate is not
+    enforced here so the results can be inspected; the command-line ``test``
+    and ``run-all`` commands exit with failure instead.
     """
-    wh = new_warehouse(spark, root, "quality")
-    rebuild_marts_job(wh, Inputs(spark, root).location_seed)
-    return quality_job(wh, as_of, enforce=False)
+    from .context import JobContext
+
+    ctx = JobContext(spark, root)
+    results = quality.quality_suite(
+        ctx.dim, ctx.latest_staging(), ctx.latest_fact(), ctx.latest_hourly(), ctx.latest_daily(), as_of
+    )
+    wh = Warehouse(spark, scratch_path(spark, "quality"))
+    return store_quality_results(wh, results, enforce=False)
 
 
 def run_all(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
