@@ -50,3 +50,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_LIMITS.broadcast_ro
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def with_group_position(df: DataFrame, group: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """Add a 1-based ``name`` ranking rows by ``order`` within each ``group``.
+
+    Same result as ``row_number()`` over a window partitioned by ``group``, but
+    a large group is not sorted in one task: rows get a global position in
+    (group, order) order, and each group's first position is subtracted. The
+    table of first positions has one row per group and goes through
+    ``bounded_broadcast``.
+    """
+    ranked = with_position(df, [F.col(g) for g in group] + list(order), "_gpos")
+    firsts = ranked.groupBy(*group).agg(F.min("_gpos").alias("_gfirst"))
+    return (
+        ranked.join(bounded_broadcast(firsts), group)
+        .select(*df.columns, (F.col("_gpos") - F.col("_gfirst") + 1).cast("int").alias(name))
+    )

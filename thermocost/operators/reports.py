@@ -1,8 +1,9 @@
 """Dashboard reports over the latest successful run.
 
-Inputs are the latest-run views (hourly, daily) and the dimension. Ranks that
-restart per day are per-date windows; ranks over a whole result use
-``with_position`` so no report funnels its rows through a single task.
+Inputs are the latest-run views (hourly, daily) and the dimension. Ranks over
+a whole result use ``with_position`` and ranks that restart per day use
+``with_group_position``, so no report sorts a whole result or a whole day in a
+single task; only the two-row pairs of the price comparison use a window.
 Report parameters (location names, a date, a detail location) are plain values;
 their data-derived defaults are bounded scalars, never collected rows.
 """
@@ -23,7 +24,7 @@ from ..config import (
     CostModel,
 )
 from ..functions import expressions as X
-from ..functions.ordering import bounded_broadcast, with_position
+from ..functions.ordering import bounded_broadcast, with_group_position, with_position
 
 HOURLY_REPORT_COLUMNS = [
     "position",
@@ -319,16 +320,13 @@ def location_activity_ranking(latest_daily: DataFrame) -> DataFrame:
     totals = latest_daily.groupBy("forecast_date", "location_name").agg(
         F.sum((F.col("heating_hours") + F.col("ventilation_hours")).cast("bigint")).alias("activity_hours")
     )
-    day = Window.partitionBy("forecast_date").orderBy(F.col("activity_hours").desc(), F.col("location_name"))
-    return totals.select("forecast_date", "location_name", "activity_hours", F.row_number().over(day).cast("int").alias("rank"))
+    ranked = with_group_position(totals, ["forecast_date"], [F.col("activity_hours").desc(), F.col("location_name")])
+    return ranked.select("forecast_date", "location_name", "activity_hours", "rank")
 
 
 def savings_table(latest_daily: DataFrame) -> DataFrame:
     """Daily cost and savings table, locations ranked by savings within each day."""
-    day = Window.partitionBy("forecast_date").orderBy(
-        F.col("estimated_savings_eur").desc_nulls_last(), F.col("location_name"), F.col("location_id")
-    )
-    return latest_daily.select(
+    rows = latest_daily.select(
         "location_id",
         "location_name",
         "forecast_date",
@@ -341,5 +339,6 @@ def savings_table(latest_daily: DataFrame) -> DataFrame:
         "avg_price_cost_eur",
         (F.col("avg_price_eur_mwh").cast("double") / 1000).alias("avg_price_eur_kwh"),
         "weather_risk_level",
-        F.row_number().over(day).cast("int").alias("rank"),
     )
+    order = [F.col("estimated_savings_eur").desc_nulls_last(), F.col("location_name"), F.col("location_id")]
+    return with_group_position(rows, ["forecast_date"], order)
