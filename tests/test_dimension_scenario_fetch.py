@@ -9,7 +9,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from thermocost import schemas
-from thermocost.operators import dimension, marts, scenario, staging
+from thermocost.operators import dimension, marts, runs, scenario, staging
 from thermocost.sources import fetch
 
 from .builders import d, day, dim, raw
@@ -148,3 +148,49 @@ def test_price_fetch_fails_at_once(spark):
     out = fetch.fetch_prices(windows, transport=FlakyTransport(1)).collect()
     assert len(out) == 1 and out[0]["http_status"] is None and "outage" in out[0]["error"]
     assert "start=2026-06-01T00%3A00%3A00Z" in out[0]["source_url"]
+
+
+class FakeServices:
+    """Made-up weather and price services answering any request for a June day.
+
+    Forecasts give 48 local hours from 2026-06-01 at 10 °C; prices give one
+    hourly price per UTC hour of the window (hour number as EUR/MWh).
+    """
+
+    def __call__(self, url, timeout):
+        import datetime as dt
+        import json
+        from urllib.parse import parse_qs, urlparse
+
+        query = parse_qs(urlparse(url).query)
+        if "latitude" in query:
+            days = int(query["forecast_days"][0])
+            times = [f"2026-06-{1 + h // 24:02d}T{h % 24:02d}:00" for h in range(24 * days)]
+            return 200, url, json.dumps({"hourly": {"time": times, "temperature_2m": [10.0] * len(times)}})
+        start = dt.datetime.fromisoformat(query["start"][0])
+        end = dt.datetime.fromisoformat(query["end"][0])
+        hours = int((end - start).total_seconds() // 3600)
+        points = [{"timestamp": int(start.timestamp()) + 3600 * h, "price": h} for h in range(hours)]
+        return 200, url, json.dumps({"success": True, "data": {"ee": points, "fi": points}})
+
+
+def test_live_run_opens_fetches_ingests_and_closes(spark, tmp_path):
+    import datetime as dt
+
+    from thermocost.plans import pipeline
+    from thermocost.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.replace({"dim_location": dim(spark, [("a", "A", True), ("b", "B", True), ("c", "C", False)])})
+    start = dt.datetime(2026, 6, 1, 5, 30, tzinfo=dt.timezone.utc)
+    policy = fetch.FetchPolicy(attempts=3, backoff=(0.0, 0.0))
+    stats = pipeline.fetch_run_job(wh, "live-1", start, 2, transport=FakeServices(), forecast_policy=policy).first()
+    assert (stats["locations"], stats["rows"], stats["unpriced_rows"], stats["price_points"]) == (2, 96, 0, 48)
+    status = {r["run_id"]: r["status"] for r in runs.run_status(wh.read("run_ledger")).collect()}
+    assert status == {"live-1": "success"}
+    staged = staging.upsert_staging(wh.read("weather_hourly_raw"))
+    assert staged.count() == 96
+    first = staged.where(F.col("forecast_time") == F.lit("2026-06-01 03:00:00").cast("timestamp_ntz")).first()
+    assert first["price_eur_mwh"] == Decimal("3.00")
+    with pytest.raises(pipeline.InvalidHorizon):
+        pipeline.fetch_run_job(wh, "live-2", start, 17, transport=FakeServices())

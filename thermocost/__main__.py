@@ -1,6 +1,8 @@
 """Command line: ``python -m thermocost <command> --root <inputs> --warehouse <folder>``.
 
-Commands mirror the hourly job: ``ingest`` landed responses of open runs,
+Commands mirror the hourly job: ``fetch`` (open a run, fetch prices and one
+forecast per active location, land and ingest them), ``ingest`` landed
+responses of open runs,
 ``transform`` (reseed the dimension and rebuild the marts), ``test`` (run and
 store the fourteen checks), ``run-all`` (the three in order, stopping at the
 first failure), ``reset`` (empty the tables and reseed), and ``check`` (print
@@ -15,6 +17,8 @@ from __future__ import annotations
 
 import argparse
 import sys
+import uuid
+from datetime import datetime, timezone
 
 from .config import DEFAULT_AS_OF
 from .operators import dimension, quality, runs
@@ -38,11 +42,12 @@ def _warehouse(spark, root: str, folder: str) -> Warehouse:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="thermocost")
-    parser.add_argument("command", choices=["ingest", "transform", "test", "run-all", "reset", "check"])
+    parser.add_argument("command", choices=["fetch", "ingest", "transform", "test", "run-all", "reset", "check"])
     parser.add_argument("--root", required=True, help="folder of the input tables")
     parser.add_argument("--warehouse", required=True, help="shared folder of the written tables")
     parser.add_argument("--as-of", default=DEFAULT_AS_OF, help="reference clock, local wall-clock time")
     parser.add_argument("--source-tz", default="UTC", help="zone the forecast times are read in for pricing")
+    parser.add_argument("--days", type=int, default=None, help="forecast horizon of a fetched run (1-16)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -50,7 +55,11 @@ def main(argv: list[str] | None = None) -> int:
     inputs = Inputs(spark, args.root)
     wh = _warehouse(spark, args.root, args.warehouse)
     try:
-        if args.command == "ingest":
+        if args.command == "fetch":
+            run_id = str(uuid.uuid4())
+            started = datetime.now(timezone.utc)
+            pipeline.fetch_run_job(wh, run_id, started, args.days, source_tz=args.source_tz).show(truncate=False)
+        elif args.command == "ingest":
             stats, _ = pipeline.ingest_job(wh, inputs.forecast_payloads, inputs.price_payloads, source_tz=args.source_tz)
             stats.show(truncate=False)
         elif args.command == "transform":
@@ -70,7 +79,12 @@ def main(argv: list[str] | None = None) -> int:
             runs.recent_runs(runs.run_status(wh.read("run_ledger"))).show(truncate=False)
             dimension.active_locations(wh.read("dim_location")).orderBy("position").show(truncate=False)
             wh.read("test_results").orderBy("test_name").show(truncate=False)
-    except (quality.QualityGateFailed, dimension.NoActiveLocations, pipeline.ConstraintViolation) as exc:
+    except (
+        quality.QualityGateFailed,
+        dimension.NoActiveLocations,
+        pipeline.ConstraintViolation,
+        pipeline.InvalidHorizon,
+    ) as exc:
         print(f"error: {exc}", file=sys.stderr)
         return 1
     return 0

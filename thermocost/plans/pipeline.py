@@ -87,6 +87,55 @@ def ingest_job(
     return stats, rows_path
 
 
+class InvalidHorizon(ValueError):
+    """Raised before anything is fetched when a horizon is outside the allowed days."""
+
+
+def fetch_run_job(
+    wh: Warehouse,
+    run_id: str,
+    started_at: datetime,
+    forecast_days: int | None = None,
+    source_name: str = "open-meteo",
+    transport: fetch.Transport = fetch.http_transport,
+    forecast_policy: fetch.FetchPolicy = fetch.FORECAST_POLICY,
+    price_policy: fetch.FetchPolicy = fetch.PRICE_POLICY,
+    source_tz: str = "UTC",
+    model: CostModel = DEFAULT_MODEL,
+) -> DataFrame:
+    """One live run: open it in the ledger, fetch and land responses, ingest them.
+
+    The horizon is checked before anything else. The run is opened as
+    ``running``; prices for its request window and one forecast per active
+    location are fetched on the executors and landed (failed attempts too);
+    then :func:`ingest_job` validates, prices and stages the rows and closes
+    the run as ``success`` or ``error``. Returns the ingest stats.
+    """
+    days = model.default_days if forecast_days is None else forecast_days
+    if not isinstance(days, int) or not model.min_days <= days <= model.max_days:
+        raise InvalidHorizon(f"forecast_days must be an integer in {model.min_days}-{model.max_days}, got {days!r}")
+    spark = wh.spark
+    dim = wh.read("dim_location")
+    dimension.require_active(dim)
+    opened = spark.createDataFrame(
+        [(run_id, started_at, source_name, days, "running", None, started_at)], schemas.RUN_LEDGER
+    )
+    wh.commit([("run_ledger", wh.stage("run_ledger", opened), "append", None)])
+    windows = runs.request_windows(opened, model).where(F.col("valid"))
+    prices = fetch.fetch_prices(windows, transport, price_policy).select(*columns(schemas.PRICE_PAYLOADS))
+    forecasts = fetch.fetch_forecasts(dimension.active_locations(dim), days, transport, forecast_policy).select(
+        F.lit(run_id).alias("run_id"), "location_id", "attempt", "fetched_at", "http_status", "source_url", "payload"
+    )
+    wh.commit([
+        ("price_payloads", wh.stage("price_payloads", prices), "append", None),
+        ("forecast_payloads", wh.stage("forecast_payloads", forecasts), "append", None),
+    ])
+    landed_f = wh.read("forecast_payloads").where(F.col("run_id") == F.lit(run_id))
+    landed_p = wh.read("price_payloads").where(F.col("run_id") == F.lit(run_id))
+    stats, _ = ingest_job(wh, landed_f, landed_p, source_tz=source_tz, model=model)
+    return stats
+
+
 # ---- marts -------------------------------------------------------------------------------
 
 

@@ -32,3 +32,14 @@ class Inputs:
         if name in schemas.INPUTS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Register every input table under ``root`` as a temporary view of its name.
+
+    Lets SQL users query the inputs (``spark.sql("select ... from run_ledger")``)
+    with the declared schemas. Returns the registered names.
+    """
+    for name in schemas.INPUTS:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return list(schemas.INPUTS)
