@@ -130,3 +130,25 @@ def test_attach_prices(spark, data_dir, source_tz):
         expected.append((run, loc, pos, t, instant, prices.get((run, instant))))
     cols = ["run_id", "location_id", "position", "forecast_time", "price_time_utc", "price_eur_mwh"]
     assert_same(spark_rows(jobs.attach_prices(spark, root, source_tz)), (cols, expected))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_price_alignment_audit(spark, data_dir, folder):
+    from zoneinfo import ZoneInfo
+
+    root = os.path.join(data_dir, folder)
+    prices = _prices(root)
+    tallinn = ZoneInfo("Europe/Tallinn")
+    per_run = {}
+    for run, _, _, t, _, _, _ in _exploded(root):
+        as_utc = prices.get((run, t))
+        local = t.replace(tzinfo=tallinn, fold=0).astimezone(dt.timezone.utc).replace(tzinfo=None)
+        as_local = prices.get((run, local))
+        c = per_run.setdefault(run, [0, 0, 0, 0])
+        c[0] += 1
+        c[1] += as_utc is not None
+        c[2] += as_local is not None
+        c[3] += (as_utc is None) != (as_local is None) or (as_utc is not None and as_utc != as_local)
+    expected = [(run, *c) for run, c in per_run.items()]
+    cols = ["run_id", "rows", "priced_utc", "priced_local", "differing"]
+    assert_same(spark_rows(jobs.price_alignment_audit(spark, root)), (cols, expected))
