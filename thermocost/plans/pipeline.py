@@ -71,7 +71,8 @@ def ingest_job(
     try:
         base = wh.max_seq("weather_hourly_raw")
         logged = plan.rows.withColumn("load_seq", F.lit(base + 1) + F.monotonically_increasing_id())
-        rows_path = wh.stage("weather_hourly_raw", logged)
+        # Sorted by run so min/max statistics let a latest-run filter skip row groups.
+        rows_path = wh.stage("weather_hourly_raw", logged, ["run_id", "location_id", "forecast_time"])
         top = wh.spark.read.parquet(rows_path).agg(F.max("load_seq")).first()[0]
         stamp = logged_at or datetime.now(timezone.utc)
         stats_path = scratch_path(wh.spark, "ingest-stats")
