@@ -28,20 +28,28 @@ def as_partial(raw: DataFrame) -> DataFrame:
     return raw.select(*columns(STAGING), F.col("load_seq").alias("first_seq"), F.col("load_seq").alias("last_seq"))
 
 
-def merge_partials(partial: DataFrame) -> DataFrame:
+def merge_partials(
+    partial: DataFrame,
+    descriptive: list[str] | None = None,
+    measured: list[str] | None = None,
+) -> DataFrame:
     """Reduce mergeable rows per key; input and output have the same columns.
 
     One ``max_by``/``min_by`` per column (not over a struct) keeps the buffers
     fixed-width where the columns are, so Spark plans a hash aggregation, and a
     query that needs only some columns prunes the others out of the aggregate.
     Rows with equal ``load_seq`` are identical, so the per-column picks agree.
+    ``descriptive`` and ``measured`` choose a subset of the value columns (for
+    example only the measured values a mart needs); the default is all.
     """
+    descriptive = DESCRIPTIVE if descriptive is None else descriptive
+    measured = MEASURED if measured is None else measured
     return partial.groupBy(*KEY).agg(
-        *[F.min_by(c, "first_seq").alias(c) for c in DESCRIPTIVE],
-        *[F.max_by(c, "last_seq").alias(c) for c in MEASURED],
+        *[F.min_by(c, "first_seq").alias(c) for c in descriptive],
+        *[F.max_by(c, "last_seq").alias(c) for c in measured],
         F.min("first_seq").alias("first_seq"),
         F.max("last_seq").alias("last_seq"),
-    ).select(*columns(STAGING), "first_seq", "last_seq")
+    ).select(*[c for c in columns(STAGING) if c in KEY or c in descriptive or c in measured], "first_seq", "last_seq")
 
 
 def upsert_staging(raw: DataFrame) -> DataFrame:
