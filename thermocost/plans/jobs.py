@@ -1,7 +1,7 @@
 """Query-level jobs: each reads the tables under ``root`` and returns a DataFrame.
 
 These are the entry points a scheduler or notebook calls. They compose the
-operators; none of them collects rows (the only values read back to the driver
+operators; none of them collects rows (the only values read back to the Spark driver
 are bounded scalars: the latest run id and report defaults). Jobs that write
 tables live in :mod:`thermocost.plans.pipeline`.
 """
