@@ -57,9 +57,13 @@ class _Powers:
 
 @dataclass
 class Words:
-    """Words of several texts: ``hashes[bounds[i]:bounds[i + 1]]`` are text i's, in order."""
+    """Words of several texts: ``hashes[bounds[i]:bounds[i + 1]]`` are text i's, in order.
+
+    ``begins`` are the words' places in the bytes of all texts together.
+    """
 
     hashes: np.ndarray
+    begins: np.ndarray
     lengths: np.ndarray
     bounds: np.ndarray
 
@@ -92,8 +96,8 @@ def _slices(raw: np.ndarray, separator: np.ndarray, begins: np.ndarray) -> Itera
         start = stop
 
 
-def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """Hash every word of every text; a null or empty text has no words."""
+def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold: bool = True) -> Words:
+    """Hash every word of every text; a null or empty text has no words. ``fold``: A-Z count as a-z."""
     raw, at = text_bytes(texts)
     separator = np.zeros(256, bool)
     separator[list(separators)] = True
@@ -110,13 +114,14 @@ def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
         begin, end = edges[:-1][word], edges[1:][word]
         up, down = _Powers.upto(len(part))
         total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTE_LOWER[part] * up, out=total[1:])
+        np.cumsum((_BYTE_LOWER if fold else _BYTE)[part] * up, out=total[1:])
         hashes.append(mix((total[end] - total[begin]) * down[begin]))
         lengths.append(end - begin)
         places.append(begin + start)
     if not hashes:
-        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(at), np.int64))
-    return Words(np.concatenate(hashes), np.concatenate(lengths), np.searchsorted(np.concatenate(places), at))
+        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(at), np.int64))
+    begins = np.concatenate(places)
+    return Words(np.concatenate(hashes), begins, np.concatenate(lengths), np.searchsorted(begins, at))
 
 
 def shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
