@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
@@ -312,16 +312,8 @@ def _links(live: DataFrame, percent: int, group_nodes: int) -> DataFrame:
     return links.unionByName(_search(more, percent))
 
 
-def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, group_nodes: int = GROUP_NODES) -> DataFrame:
-    """Component of near-duplicates of every document.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
-    per row ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``,
-    the smallest doc_id reachable by links, its own included. Texts shorter than
-    ``width`` words count as one shingle; null, empty and blank texts have none
-    and link with nothing. Rows with a null doc_id take part; they get the
-    component's id if it has one and null otherwise. Repeated rows stay.
-    """
+def labelled(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, group_nodes: int = GROUP_NODES) -> DataFrame:
+    """Per row of ``docs``: doc_id, row_key, n_shingles and ``component``, equal for linked documents (null: empty set)."""
     spark = docs.sparkSession
     path = scratch_path(spark, "near-fingerprints")
     fingerprints(docs, width).write.parquet(path)
@@ -337,11 +329,38 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     live_path = scratch_path(spark, "near-live")
     _with_rare_shingles(spark.read.parquet(path), percent, parts).write.parquet(live_path)
     labels = connected_components(_links(spark.read.parquet(live_path), percent, group_nodes))
-    labelled = prints.join(labels, prints.node == labels.vertex, "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
-    smallest = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return prints.join(labels, prints.node == labels.vertex, "left").select("doc_id", "row_key", "n_shingles", F.coalesce("component", "node").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, group_nodes: int = GROUP_NODES) -> DataFrame:
+    """Component of near-duplicates of every document.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
+    per row ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``,
+    the smallest doc_id reachable by links, its own included. Texts shorter than
+    ``width`` words count as one shingle; null, empty and blank texts have none
+    and link with nothing. Rows with a null doc_id take part; they get the
+    component's id if it has one and null otherwise. Repeated rows stay.
+    """
+    rows = labelled(docs, width, percent, group_nodes)
+    smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of each component, that of the smallest doc_id; columns stay as they are.
+
+    Documents without words all stay. Rows that repeat in full count as one document.
+    """
+    path = scratch_path(docs.sparkSession, "near-components")
+    labelled(docs, width, percent).where("component is not null").write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))["row_key"]
+    kept = rows.groupBy("component").agg(first.alias("kept"))
+    dropped = rows.join(kept, "component").where("row_key <> kept").select(F.col("row_key").alias("_row")).distinct()
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(dropped.hint("shuffle_hash"), "_row", "left_anti").select(*docs.columns)
 
 
-def near_duplicate_documents(spark, root: str) -> DataFrame:
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate components of the ``documents`` table under ``root``."""
     return near_duplicates(spark.read.parquet(f"{root.rstrip('/')}/documents.parquet"))
