@@ -36,6 +36,7 @@ WIDTH = 5
 PERCENT = 75
 GROUP_NODES = 4096  # nodes that one search task holds
 PART_SHINGLES = 2_000_000  # shingles that one counting task holds
+PREFIX_PARTS = 256  # the fewest parts of the prefix counts; each part reports a node once, so few parts would report less of it
 BLOCK_SHINGLES = 500_000
 
 
@@ -320,7 +321,7 @@ def labelled(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, group_
     prints = spark.read.parquet(path)
     total = prints.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // PART_SHINGLES)
-    shared = _shared_in_prefix(docs, width, percent, parts)
+    shared = _shared_in_prefix(docs, width, percent, max(parts, PREFIX_PARTS))
     nodes = prints.where("node is not null").groupBy("node").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"))
     least = F.expr(f"1 + ((n * {percent} + 99) div 100) div 8")
     kept = nodes.join(shared, "node").where(F.col("shared") >= least).select("node", "row_key")
