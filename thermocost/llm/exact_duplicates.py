@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Keyed state on disk. Without preallocated files, many small partitions take little space.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 DIGEST_DIGITS = 64
 
 
@@ -27,12 +31,14 @@ def squeezed(text: str | Column) -> Column:
 
 @contextmanager
 def _disk_backed_state(spark: SparkSession):
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def _locator() -> list[Column]:
