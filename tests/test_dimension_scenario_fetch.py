@@ -194,3 +194,28 @@ def test_live_run_opens_fetches_ingests_and_closes(spark, tmp_path):
     assert first["price_eur_mwh"] == Decimal("3.00")
     with pytest.raises(pipeline.InvalidHorizon):
         pipeline.fetch_run_job(wh, "live-2", start, 17, transport=FakeServices())
+
+
+class OneSilentLocation(FakeServices):
+    """The made-up services, without an answer for latitude 58.5."""
+
+    def __call__(self, url, timeout):
+        return (503, url, "") if "latitude=58.5" in url else super().__call__(url, timeout)
+
+
+def test_live_run_with_a_silent_location_stages_nothing(spark, tmp_path):
+    import datetime as dt
+
+    from thermocost.plans import pipeline
+    from thermocost.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    locations = dim(spark, [("a", "A", True), ("b", "B", True)])
+    wh.replace({"dim_location": locations.withColumn("latitude", F.when(F.col("location_id") == "b", 58.5).otherwise(59).cast("decimal(9,4)"))})
+    start = dt.datetime(2026, 6, 1, 5, 30, tzinfo=dt.timezone.utc)
+    policy = fetch.FetchPolicy(attempts=1, backoff=())
+    with pytest.raises(pipeline.IncompleteRun):
+        pipeline.fetch_run_job(wh, "live-1", start, 2, transport=OneSilentLocation(), forecast_policy=policy)
+    run = runs.run_status(wh.read("run_ledger")).first()
+    assert run["status"] == "error" and "did not answer" in run["message"]
+    assert wh.read("weather_hourly_raw").isEmpty()

@@ -84,6 +84,7 @@ def main(argv: list[str] | None = None) -> int:
         dimension.NoActiveLocations,
         pipeline.ConstraintViolation,
         pipeline.InvalidHorizon,
+        pipeline.IncompleteRun,
     ) as exc:
         print(f"error: {exc}", file=sys.stderr)
         return 1

@@ -78,14 +78,3 @@ WEEKDAY_LETTERS = ["E", "T", "K", "N", "R", "L", "P"]
 
 # Default reference clock of the staleness check (local wall-clock time).
 DEFAULT_AS_OF = "2026-10-21 00:00:00"
-
-
-@dataclass(frozen=True)
-class Limits:
-    """Size bounds the jobs rely on before broadcasting a side of a join."""
-
-    # Largest dimension-like table (rows) that is shipped to every task.
-    broadcast_rows: int = 2_000_000
-
-
-DEFAULT_LIMITS = Limits()

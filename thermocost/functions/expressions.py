@@ -75,9 +75,11 @@ def local_to_instant(local_time: Column, source_tz: str) -> Column:
 
     In a repeated local hour the earlier instant is taken and a skipped local
     hour moves forward, as ``convert_timezone`` does. The result is a
-    ``timestamp``; the session clock must be UTC.
+    ``timestamp`` and does not depend on the session's time zone.
     """
-    return F.convert_timezone(F.lit(source_tz), F.lit("UTC"), local_time).cast("timestamp")
+    utc = F.convert_timezone(F.lit(source_tz), F.lit("UTC"), local_time)
+    second = F.date_part(F.lit("SECOND"), utc)
+    return F.make_timestamp(F.year(utc), F.month(utc), F.day(utc), F.hour(utc), F.minute(utc), second, F.lit("UTC"))
 
 
 def weekday_letter(ts: Column) -> Column:

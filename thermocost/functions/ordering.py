@@ -1,12 +1,9 @@
-"""Distributed positions and size-checked broadcasts.
+"""Distributed positions.
 
 ``with_position`` numbers the rows of a DataFrame 1..n in a total order without
 funnelling them through one task: a global sort (range partitioning), then a
 per-partition count whose running sum gives each partition its offset. The
 sorted rows are checkpointed first so both passes see the same partitions.
-
-``bounded_broadcast`` ships a join side to every task only after counting that
-it is below a row limit; above the limit the join stays a shuffle join.
 """
 
 from __future__ import annotations
@@ -14,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_LIMITS
 from ..session import checkpoint_root
 
 
@@ -41,29 +37,17 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_LIMITS.broadcast_rows) -> DataFrame:
-    """Return ``df`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows. Over the bound the plain
-    DataFrame comes back, and Spark plans a shuffle join (adaptive execution
-    may still broadcast it from runtime statistics).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_group_position(df: DataFrame, group: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based ``name`` ranking rows by ``order`` within each ``group``.
 
     Same result as ``row_number()`` over a window partitioned by ``group``, but
     a large group is not sorted in one task: rows get a global position in
     (group, order) order, and each group's first position is subtracted. The
-    table of first positions has one row per group and goes through
-    ``bounded_broadcast``.
+    table of first positions has one row per group.
     """
     ranked = with_position(df, [F.col(g) for g in group] + list(order), "_gpos")
     firsts = ranked.groupBy(*group).agg(F.min("_gpos").alias("_gfirst"))
     return (
-        ranked.join(bounded_broadcast(firsts), group)
+        ranked.join(firsts, group)
         .select(*df.columns, (F.col("_gpos") - F.col("_gfirst") + 1).cast("int").alias(name))
     )

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, RISK_HIGH, RISK_LOW, RISK_MODERATE, CostModel
 from ..functions import expressions as X
-from ..functions.ordering import bounded_broadcast
 from ..schemas import DAILY, FACT, HOURLY, columns
 
 
@@ -37,7 +36,7 @@ def build_fact(staging: DataFrame, dim: DataFrame) -> DataFrame:
 
     Every staged run is included whatever its ledger status.
     """
-    known = bounded_broadcast(dim.select("location_id").distinct())
+    known = dim.select("location_id").distinct()
     return _fact_rows(staging).join(known, "location_id", "left_semi").select(*columns(FACT))
 
 
@@ -67,7 +66,7 @@ def score_hours(fact: DataFrame, model: CostModel = DEFAULT_MODEL) -> DataFrame:
 
 
 def location_names(dim: DataFrame) -> DataFrame:
-    return bounded_broadcast(dim.select("location_id", "location_name"))
+    return dim.select("location_id", "location_name")
 
 
 def hourly_weather_score(fact: DataFrame, dim: DataFrame, model: CostModel = DEFAULT_MODEL) -> DataFrame:

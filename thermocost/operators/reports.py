@@ -24,7 +24,7 @@ from ..config import (
     CostModel,
 )
 from ..functions import expressions as X
-from ..functions.ordering import bounded_broadcast, with_group_position, with_position
+from ..functions.ordering import with_group_position, with_position
 
 HOURLY_REPORT_COLUMNS = [
     "position",
@@ -59,7 +59,7 @@ DAILY_REPORT_COLUMNS = [
 
 
 def _dim_attributes(dim: DataFrame) -> DataFrame:
-    return bounded_broadcast(dim.select("location_id", "county", "display_order"))
+    return dim.select("location_id", "county", "display_order")
 
 
 def hourly_report(latest_hourly: DataFrame, dim: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def action_price_daily(latest_hourly: DataFrame) -> DataFrame:
     return (
         latest_hourly.where(X.is_action(F.col("action_needed")))
         .groupBy("location_name", "forecast_date")
-        .agg(F.avg("price_eur_mwh").cast("double").alias("avg_action_price_eur_mwh"))
+        .agg((F.sum("price_eur_mwh").cast("double") / F.count("price_eur_mwh")).alias("avg_action_price_eur_mwh"))
     )
 
 

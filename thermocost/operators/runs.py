@@ -97,3 +97,14 @@ def request_windows(ledger: DataFrame, model: CostModel = DEFAULT_MODEL) -> Data
             "window_end"
         ),
     )
+
+
+def location_manifest(requested: DataFrame, forecasts: DataFrame, prices: DataFrame, staged: DataFrame) -> DataFrame:
+    """The locations each run requested, and what has arrived for them and for the run."""
+    key = ["run_id", "location_id"]
+    landed = forecasts.where("http_status = 200").select(*key).distinct().withColumn("landed", F.lit(True))
+    loaded = staged.select(*key).distinct().withColumn("staged", F.lit(True))
+    priced = prices.select("run_id").distinct().withColumn("price_landed", F.lit(True))
+    rows = requested.select(*key).distinct().join(landed, key, "left").join(loaded, key, "left").join(priced, "run_id", "left").na.fill(False)
+    complete = rows.groupBy("run_id").agg(F.bool_and(F.col("landed") | F.col("staged")).alias("forecasts_complete"))
+    return rows.join(complete, "run_id").select(*key, "landed", "staged", "price_landed", "forecasts_complete")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, CostModel
 from ..functions import expressions as X
-from ..functions.ordering import bounded_broadcast
 from ..schemas import HOURLY, columns
 from .marts import daily_from_hourly
 
@@ -45,22 +44,22 @@ def scenario_overlay(
 ) -> DataFrame:
     """Scenario temperatures and prices for each latest hour, re-scored."""
     rules = hour_rules.where(F.col("location_name").isNotNull())
-    named = bounded_broadcast(
+    named = (
         _per_hour(rules, ["location_name"], "temperature_c").select(
             "location_name", F.col("hour").alias("forecast_hour"), F.col("temperature_c").alias("_named_t")
         )
     )
-    fallback = bounded_broadcast(
+    fallback = (
         _per_hour(hour_rules.where(F.col("location_name").isNull()), [], "temperature_c").select(
             F.col("hour").alias("forecast_hour"), F.col("temperature_c").alias("_fallback_t")
         )
     )
-    bands = bounded_broadcast(
+    bands = (
         _per_hour(price_bands, [], "price_eur_mwh").select(
             F.col("hour").alias("forecast_hour"), F.col("price_eur_mwh").alias("_band_p")
         )
     )
-    offsets = bounded_broadcast(
+    offsets = (
         price_offsets.groupBy("location_name").agg(F.min("price_offset").alias("_offset"))
     )
     joined = (

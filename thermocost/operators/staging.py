@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.ordering import bounded_broadcast
 from ..schemas import STAGING, WEATHER_HOURLY_RAW, columns
 
 KEY = ["run_id", "location_id", "forecast_time"]
@@ -99,8 +98,8 @@ def constraint_violations(raw: DataFrame, ledger: DataFrame, dim: DataFrame) ->
     dup_keys = raw.groupBy(*KEY).count().where(F.col("count") > 1)
     # Parent keys are broadcast only when counted below the bound; otherwise the
     # anti joins shuffle and adaptive execution splits a hot location's rows.
-    runs = bounded_broadcast(ledger.select("run_id").distinct())
-    locations = bounded_broadcast(dim.select("location_id").distinct())
+    runs = ledger.select("run_id").distinct()
+    locations = dim.select("location_id").distinct()
     fk_run = raw.join(runs, "run_id", "left_anti")
     fk_loc = raw.join(locations, "location_id", "left_anti")
     counted = [
@@ -111,3 +110,17 @@ def constraint_violations(raw: DataFrame, ledger: DataFrame, dim: DataFrame) ->
     for df in counted:
         out = out.unionByName(df)
     return out.select("rule", F.col("violations").cast("bigint"))
+
+
+def set_aside(current: DataFrame, dim: DataFrame) -> DataFrame:
+    """Priced staging rows that cannot be scored, once for each rule they break."""
+    known = dim.select("location_id").distinct().withColumn("_known", F.lit(True))
+    rules = F.array_compact(
+        F.array(
+            F.when(F.col("forecast_time").isNull(), F.lit("not_null:forecast_time")),
+            F.when(F.col("temperature_c").isNull(), F.lit("not_null:temperature_c")),
+            F.when(F.col("_known").isNull(), F.lit("foreign_key_location")),
+        )
+    )
+    rows = current.where(F.col("price_eur_mwh").isNotNull()).join(known, "location_id", "left").withColumn("rule", F.explode(rules))
+    return rows.select("run_id", "location_id", "forecast_time", "rule", "location_name", "temperature_c", "price_eur_mwh", "fetched_at", "source_url")

@@ -359,3 +359,15 @@ def ingest_stats(spark: SparkSession, root: str, source_tz: str = "UTC") -> Data
 def price_alignment_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     return ingest.price_alignment_audit(t.forecast_payloads, t.price_payloads)
+
+
+def run_location_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Requested locations of every run and whether their responses have arrived."""
+    t = Inputs(spark, root)
+    return runs.location_manifest(t.run_locations, t.forecast_payloads, t.price_payloads, t.weather_hourly_raw)
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows that the mart rebuild sets aside, with the rules they break."""
+    t = Inputs(spark, root)
+    return staging.set_aside(staging.upsert_staging(t.weather_hourly_raw), dimension.refresh_dimension(t.dim_location, t.location_seed))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from ..config import DEFAULT_AS_OF, DEFAULT_MODEL, CostModel
 from ..operators import dimension, ingest, marts, quality, reports, runs, staging
 from .. import schemas
 from ..schemas import STAGING, columns
-from ..functions.ordering import bounded_broadcast
 from ..session import scratch_path
 from ..sources import fetch
 from ..sources.tables import Inputs, table_path
@@ -110,7 +110,9 @@ def fetch_run_job(
     ``running``; prices for its request window and one forecast per active
     location are fetched on the executors and landed (failed attempts too);
     then :func:`ingest_job` validates, prices and stages the rows and closes
-    the run as ``success`` or ``error``. Returns the ingest stats.
+    the run as ``success`` or ``error``. Returns the ingest stats. If a location
+    does not answer, the prices are not JSON or a step raises, nothing is staged,
+    the run is closed as ``error`` with the reason, and the exception goes on.
     """
     days = model.default_days if forecast_days is None else forecast_days
     if not isinstance(days, int) or not model.min_days <= days <= model.max_days:
@@ -122,21 +124,42 @@ def fetch_run_job(
         [(run_id, started_at, source_name, days, "running", None, started_at)], schemas.RUN_LEDGER
     )
     wh.commit([("run_ledger", wh.stage("run_ledger", opened), "append", None)])
-    windows = runs.request_windows(opened, model).where(F.col("valid"))
-    prices = fetch.fetch_prices(windows, transport, price_policy).select(*columns(schemas.PRICE_PAYLOADS))
-    forecasts = fetch.fetch_forecasts(dimension.active_locations(dim), days, transport, forecast_policy).select(
-        F.lit(run_id).alias("run_id"), "location_id", "attempt", "fetched_at", "http_status", "source_url", "payload"
-    )
-    wh.commit([
-        ("price_payloads", wh.stage("price_payloads", prices), "append", None),
-        ("forecast_payloads", wh.stage("forecast_payloads", forecasts), "append", None),
-    ])
-    landed_f = wh.read("forecast_payloads").where(F.col("run_id") == F.lit(run_id))
-    landed_p = wh.read("price_payloads").where(F.col("run_id") == F.lit(run_id))
-    stats, _ = ingest_job(wh, landed_f, landed_p, source_tz=source_tz, model=model)
+    try:
+        windows = runs.request_windows(opened, model).where(F.col("valid"))
+        prices = fetch.fetch_prices(windows, transport, price_policy).select(*columns(schemas.PRICE_PAYLOADS))
+        forecasts = fetch.fetch_forecasts(dimension.active_locations(dim), days, transport, forecast_policy).select(
+            F.lit(run_id).alias("run_id"), "location_id", "attempt", "fetched_at", "http_status", "source_url", "payload"
+        )
+        wh.commit([
+            ("price_payloads", wh.stage("price_payloads", prices), "append", None),
+            ("forecast_payloads", wh.stage("forecast_payloads", forecasts), "append", None),
+        ])
+        landed_f = wh.read("forecast_payloads").where(F.col("run_id") == F.lit(run_id))
+        landed_p = wh.read("price_payloads").where(F.col("run_id") == F.lit(run_id))
+        _require_answers(dimension.active_locations(dim), landed_f, landed_p)
+        stats, _ = ingest_job(wh, landed_f, landed_p, source_tz=source_tz, model=model)
+    except Exception as exc:
+        failed = opened.withColumns({"status": F.lit("error"), "message": F.lit(f"{type(exc).__name__}: {exc}"), "logged_at": F.lit(datetime.now(timezone.utc))})
+        wh.commit([("run_ledger", wh.stage("run_ledger", failed), "append", None)])
+        raise
     return stats
 
 
+class IncompleteRun(RuntimeError):
+    """Raised when a live run lacks an answer, before anything is staged."""
+
+
+def _require_answers(requested: DataFrame, forecasts: DataFrame, prices: DataFrame) -> None:
+    """Fail unless every requested location answered and the price response is JSON."""
+    answered = forecasts.where("http_status = 200").select("location_id")
+    silent = requested.join(answered, "location_id", "left_anti")
+    missing = silent.agg(F.count("*"), F.min("location_id")).first()
+    if missing[0]:
+        raise IncompleteRun(f"{missing[0]} locations did not answer, the first is {missing[1]}")
+    if prices.where(F.json_object_keys("payload").isNotNull()).isEmpty():
+        raise IncompleteRun("the price response is not a JSON object")
+
+
 # ---- marts -------------------------------------------------------------------------------
 
 
@@ -148,7 +171,7 @@ def quarantined_rows(raw: DataFrame, fact: DataFrame, dim: DataFrame) -> DataFra
     are read from the written fact. Only the picked rows are merged in full
     (with names and URLs), so this never reduces the whole log a second time.
     """
-    known = bounded_broadcast(dim.select("location_id").distinct().withColumn("_known", F.lit(True)))
+    known = dim.select("location_id").distinct().withColumn("_known", F.lit(True))
     by_key = (
         raw.join(known, "location_id", "left")
         .withColumn(
@@ -178,7 +201,7 @@ def quarantined_rows(raw: DataFrame, fact: DataFrame, dim: DataFrame) -> DataFra
 def _violations(df: DataFrame, key: list[str], not_null: list[str]) -> dict[str, int]:
     """Key duplicates and NULLs of a staged table, in two aggregations."""
     nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null]).first().asDict()
-    dups = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).count()
+    dups = df.groupBy(*key).count().where(F.col("count") > 1).count()
     out = {f"not_null:{c}": v for c, v in nulls.items() if v}
     if dups:
         out["primary_key"] = dups
@@ -301,7 +324,7 @@ def run_all_job(
         try:
             step()
         except Exception as exc:
-            outcomes.append(StageOutcome(name, "failed", f"{type(exc).__name__}: {exc}"[:2000]))
+            outcomes.append(StageOutcome(name, "failed", f"{type(exc).__name__}: {exc}"))
             break
         outcomes.append(StageOutcome(name, "ok", ""))
     return outcomes
@@ -310,6 +333,13 @@ def run_all_job(
 # ---- (spark, root) entry points -------------------------------------------------------------------
 
 
+def dimension_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
+    """A fresh warehouse with the location dimension alone; the load log is not read."""
+    wh = Warehouse(spark, scratch_path(spark, label))
+    wh.link("dim_location", table_path(root, "dim_location"))
+    return wh
+
+
 def new_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
     """A fresh warehouse under the checkpoint folder, with the inputs linked in."""
     wh = Warehouse(spark, scratch_path(spark, label))
@@ -324,14 +354,14 @@ def new_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
 
 def refresh_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Reseed the dimension from the seed table and return the written dimension."""
-    wh = new_warehouse(spark, root, "refresh-dimension")
+    wh = dimension_warehouse(spark, root, "refresh-dimension")
     dim, _ = refresh_dimension_job(wh, Inputs(spark, root).location_seed)
     return dim
 
 
 def reset_tables(spark: SparkSession, root: str) -> DataFrame:
     """Reset a warehouse built on ``root`` and return the reseeded dimension."""
-    wh = new_warehouse(spark, root, "reset")
+    wh = dimension_warehouse(spark, root, "reset")
     return reset_job(wh, Inputs(spark, root).location_seed)
 
 
@@ -378,22 +408,15 @@ def run_all(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataF
 
 
 def dashboard_snapshot(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The four dashboard inputs for one latest run, summarised as one row each.
+    """The rows of the four dashboard inputs, all for one latest run.
 
-    The run is resolved once, so all four inputs describe the same run. The
-    returned table lists each input with its row count and the run id.
+    Each row names its input and carries the input's columns as JSON.
     """
     snap = load_dashboard(spark, root, as_of)
-    parts = [
-        snap.hourly.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("hourly_report").alias("input"), "rows"),
-        snap.daily.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("daily_report").alias("input"), "rows"),
-        snap.run.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("latest_run").alias("input"), "rows"),
-        snap.checks.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("test_results").alias("input"), "rows"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.lit(snap.run_id).cast("string").alias("run_id"), "input", F.col("rows").cast("bigint"))
+    inputs = {"hourly_report": snap.hourly, "daily_report": snap.daily, "latest_run": snap.run, "test_results": snap.checks}
+    run_id = F.lit(snap.run_id).cast("string").alias("run_id")
+    parts = [df.select(run_id, F.lit(name).alias("input"), F.to_json(F.struct("*")).alias("row")) for name, df in inputs.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 @dataclass

@@ -55,6 +55,7 @@ PRICE_PAYLOADS = _schema(
     "run_id string, fetched_at timestamp, request_start timestamp, request_end timestamp, "
     "http_status int, source_url string, payload string"
 )
+RUN_LOCATIONS = _schema("run_id string, location_id string, requested_at timestamp")
 DIM_LOCATION = _schema(
     "location_id string, location_name string, country string, county string, "
     "location_type string, latitude decimal(9,4), longitude decimal(9,4), "
@@ -70,6 +71,7 @@ INPUTS: dict[str, T.StructType] = {
     "run_ledger": RUN_LEDGER,
     "forecast_payloads": FORECAST_PAYLOADS,
     "price_payloads": PRICE_PAYLOADS,
+    "run_locations": RUN_LOCATIONS,
     "dim_location": DIM_LOCATION,
     "location_seed": LOCATION_SEED,
     "hour_rules": HOUR_RULES,

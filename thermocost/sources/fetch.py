@@ -11,6 +11,7 @@ parses them (see :mod:`thermocost.sources.payloads`).
 
 from __future__ import annotations
 
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -53,15 +54,25 @@ FORECAST_POLICY = FetchPolicy()
 PRICE_POLICY = FetchPolicy(attempts=1, backoff=())
 
 
+def _is_json(body: str) -> bool:
+    try:
+        json.loads(body)
+    except ValueError:
+        return False
+    return True
+
+
 def _fetch_one(url: str, transport: Transport, policy: FetchPolicy, sleep=time.sleep) -> list[tuple]:
     """All attempts for one request: ``(attempt, status, url, body, error)`` each."""
     out = []
     for attempt in range(1, policy.attempts + 1):
         try:
             status, final_url, body = transport(url, policy.timeout)
-            ok = 200 <= status < 300
-            out.append((attempt, status, final_url, body, None if ok else f"http {status}"))
-            if ok:
+            error = None if 200 <= status < 300 else f"http {status}"
+            if error is None and not _is_json(body):
+                error = "the body is not JSON"
+            out.append((attempt, status, final_url, body, error))
+            if error is None:
                 return out
         except Exception as exc:
             out.append((attempt, None, url, None, f"{type(exc).__name__}: {exc}"))
