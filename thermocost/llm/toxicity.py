@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from .labelled import FIT_ROWS, SURE, fitting_rows, fold
+from .labelled import SURE, fitting_rows, fold
 from .pieces import text_slices
 from .wordhash import NOT_LETTERS, hash_words
 
 FOLDS, HELD_OUT = 3, 1
+FIT_ROWS = 6_000  # the most labelled texts that are sent to the driver for fitting
 BITS = 18  # of an embedding table's size
 WIDTHS, FILTERS, HALF = (1, 2, 3), 4, 4  # words under a filter; filters of each width; numbers a table gives for a word
 # Function words that tell the languages apart.
@@ -57,7 +58,7 @@ class ToxicityModel:
         """Table places of all words, two empty ones after each text; where the texts begin; their languages."""
         words = hash_words(texts, NOT_LETTERS)
         text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-        places = np.full((2, len(text) + 2 * len(texts)), 1 << BITS, np.int64)
+        places = np.full((2, len(text) + 2 * len(texts)), 1 << BITS, np.int32)
         at = np.arange(len(text)) + 2 * text
         places[0, at], places[1, at] = words.hashes >> np.uint64(64 - BITS), words.hashes & np.uint64((1 << BITS) - 1)
         known, language = self.function_words
