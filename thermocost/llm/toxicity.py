@@ -95,7 +95,9 @@ class ToxicityModel:
         if len(np.unique(y)) < 2:
             self.limits[:] = 50
             return self
-        read = [self.read(part) for _, part in text_slices(texts)]
+        # Few texts at a time, as the driver's memory is small.
+        parts = [texts.slice(i, 200) for i in range(0, len(texts), 200)]
+        read = [self.read(part) for part in parts]
         docs = [p[:, a:b] for p, begins, _ in read for a, b in zip(begins, [*begins[1:], p.shape[1]], strict=True)]
         self._start(docs, y)
         rng = np.random.default_rng(1)
@@ -104,7 +106,7 @@ class ToxicityModel:
             order = rng.permutation(len(docs))
             for i in range(0, len(order), batch):
                 self._step([docs[j] for j in order[i : i + batch]], y[order[i : i + batch]], weight[order[i : i + batch]], rate)
-        found = [self.raw(part) for _, part in text_slices(texts)]
+        found = [self.raw(part) for part in parts]
         self._calibrate(np.concatenate([r for r, _ in found]), np.concatenate([k for _, k in found]), y)
         return self
 
