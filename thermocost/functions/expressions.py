@@ -82,6 +82,12 @@ def local_to_instant(local_time: Column, source_tz: str) -> Column:
     return F.make_timestamp(F.year(utc), F.month(utc), F.day(utc), F.hour(utc), F.minute(utc), second, F.lit("UTC"))
 
 
+def instant_to_local(instant: Column, tz: str) -> Column:
+    """Wall-clock time of an instant in ``tz``, whatever the session's time zone."""
+    since = F.make_dt_interval(secs=(F.unix_micros(instant) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since)
+
+
 def weekday_letter(ts: Column) -> Column:
     """Monday-first one-letter weekday of a date or timestamp."""
     letters = F.array(*[F.lit(x) for x in WEEKDAY_LETTERS])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, DEFAULT_MODEL
-from ..operators import dimension, ingest, marts, quality, reports, runs, scenario, staging
+from ..operators import dimension, history, ingest, marts, quality, reports, runs, scenario, staging
 from ..sources import payloads
 from ..sources.tables import Inputs
 from .context import JobContext
@@ -371,3 +371,24 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows that the mart rebuild sets aside, with the rules they break."""
     t = Inputs(spark, root)
     return staging.set_aside(staging.upsert_staging(t.weather_hourly_raw), dimension.refresh_dimension(t.dim_location, t.location_seed))
+
+
+# ---- history ---------------------------------------------------------------------------------
+
+
+def monthly_cost_history(spark: SparkSession, root: str) -> DataFrame:
+    """What running cost by location and month over all successful runs, each hour counted once."""
+    ctx = JobContext(spark, root)
+    return history.monthly_cost_history(ctx.staging(), ctx.run_status, ctx.dim)
+
+
+def cheapest_running_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The cheapest hours of each day for the running hours that it needs."""
+    ctx = JobContext(spark, root)
+    return history.cheapest_running_hours(ctx.staging(), ctx.dim)
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of earlier temperature forecasts by location and days ahead."""
+    ctx = JobContext(spark, root)
+    return history.forecast_accuracy(ctx.staging(), ctx.run_status)

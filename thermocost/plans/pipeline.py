@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, DEFAULT_MODEL, CostModel
-from ..operators import dimension, ingest, marts, quality, reports, runs, staging
+from ..operators import dimension, history, ingest, marts, quality, reports, runs, staging
 from .. import schemas
 from ..schemas import STAGING, columns
 from ..session import scratch_path
@@ -160,6 +160,22 @@ def _require_answers(requested: DataFrame, forecasts: DataFrame, prices: DataFra
         raise IncompleteRun("the price response is not a JSON object")
 
 
+# ---- prices published later ---------------------------------------------------------------
+
+
+def backfill_prices_job(wh: Warehouse) -> DataFrame:
+    """Load staged hours again with prices that other runs know by now; returns the priced keys.
+
+    The rows are appended to the load log above everything already logged, so
+    they win; run again, the job finds nothing.
+    """
+    path = scratch_path(wh.spark, "found-prices")
+    history.backfill_prices(staging.upsert_staging(wh.read("weather_hourly_raw"))).write.parquet(path)
+    found = wh.spark.read.parquet(path)
+    wh.append_log_rows("weather_hourly_raw", found.withColumn("load_seq", F.lit(wh.max_seq("weather_hourly_raw") + 1) + F.monotonically_increasing_id()), "load_seq")
+    return found.select("run_id", "location_id", "forecast_time", "price_eur_mwh", "price_run_id")
+
+
 # ---- marts -------------------------------------------------------------------------------
 
 
@@ -379,6 +395,11 @@ def ingest_new_runs(spark: SparkSession, root: str, source_tz: str = "UTC") -> D
     return spark.read.schema(schemas.WEATHER_HOURLY_RAW).parquet(rows_path).select(*columns(STAGING))
 
 
+def backfill_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Price the staged hours whose price was published after their run; returns the priced keys."""
+    return backfill_prices_job(new_warehouse(spark, root, "backfill-prices"))
+
+
 def quality_suite(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Run the fourteen checks on the latest run, store them, and return the stored rows.
 
