@@ -13,6 +13,7 @@ written hourly table instead of recomputing staging three times.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
@@ -25,10 +26,12 @@ from ..operators import dimension, history, ingest, marts, quality, reports, run
 from .. import schemas
 from ..schemas import STAGING, columns
 from ..session import scratch_path
-from ..sources import fetch
+from ..sources import fetch, payloads
 from ..sources.tables import Inputs, table_path
 from .warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MART_TABLES = ["fact_weather_forecast", "hourly_weather_score", "daily_weather_summary", "quarantine"]
 
 
@@ -56,6 +59,8 @@ def ingest_job(
     logged_at: datetime | None = None,
     source_tz: str = "UTC",
     model: CostModel = DEFAULT_MODEL,
+    answers: DataFrame | None = None,
+    refused: DataFrame | None = None,
 ) -> tuple[DataFrame, str]:
     """Stage the rows of open runs and close every open run, in one commit.
 
@@ -67,7 +72,7 @@ def ingest_job(
     """
     dim = wh.read("dim_location")
     dimension.require_active(dim)
-    plan = ingest.IngestPlan(forecast_payloads, price_payloads, wh.read("run_ledger"), dim, source_tz, model).cache()
+    plan = ingest.IngestPlan(forecast_payloads, price_payloads, wh.read("run_ledger"), dim, source_tz, model, answers, refused).cache()
     try:
         base = wh.max_seq("weather_hourly_raw")
         logged = plan.rows.withColumn("load_seq", F.lit(base + 1) + F.monotonically_increasing_id())
@@ -88,6 +93,37 @@ def ingest_job(
     return stats, rows_path
 
 
+def live_ingest_job(
+    wh: Warehouse,
+    seed: DataFrame,
+    run_locations: DataFrame,
+    forecast_payloads: DataFrame,
+    price_payloads: DataFrame,
+    model: CostModel = DEFAULT_MODEL,
+) -> DataFrame:
+    """Finish every open live run from the responses it landed: all of its rows or none.
+
+    Reseeds the dimension first. A run succeeds if each location it asked for
+    answered within the allowed attempts and its prices are a JSON object. Staged
+    rows and ledger closes are committed together, so a stopped job can be run
+    again. Returns one row per run with its outcome.
+    """
+    dim, _ = refresh_dimension_job(wh, seed)
+    open_ = ingest.open_runs(wh.read("run_ledger"), forecast_payloads)
+    answers_path, outcome_path = scratch_path(wh.spark, "answers"), scratch_path(wh.spark, "outcomes")
+    requests = ingest.live_requests(open_, run_locations, forecast_payloads)
+    answers = payloads.first_answers(forecast_payloads.join(open_.select("run_id"), "run_id", "left_semi"), fetch.FORECAST_POLICY.attempts)
+    answers.join(requests, ["run_id", "location_id"], "left_semi").write.parquet(answers_path)
+    answers = wh.spark.read.parquet(answers_path)
+    ingest.live_refusals(requests, answers, dim, open_, price_payloads).write.parquet(outcome_path)
+    outcomes = wh.spark.read.parquet(outcome_path)
+    stats, _ = ingest_job(wh, forecast_payloads, price_payloads, model=model, answers=answers, refused=outcomes.where("reason is not null"))
+    closes = runs.run_status(wh.read("run_ledger")).select("run_id", "status", "message")
+    return outcomes.join(closes, "run_id").join(stats, "run_id", "left").select(
+        "run_id", "status", "requested_locations", "failed_locations", "rows", "unpriced_rows", "price_points", "message"
+    )
+
+
 class InvalidHorizon(ValueError):
     """Raised before anything is fetched when a horizon is outside the allowed days."""
 
@@ -400,6 +436,23 @@ def backfill_prices(spark: SparkSession, root: str) -> DataFrame:
     return backfill_prices_job(new_warehouse(spark, root, "backfill-prices"))
 
 
+def live_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Take each open run through the live job from its landed responses; one row per run with its outcome."""
+    t = Inputs(spark, root)
+    return live_ingest_job(new_warehouse(spark, root, "live-ingest"), t.location_seed, t.run_locations, t.forecast_payloads, t.price_payloads)
+
+
+def estimate_unpublished_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated prices of forecast hours past the published ones; logs how far such estimates were off."""
+    t = Inputs(spark, root)
+    current, path = staging.upsert_staging(t.weather_hourly_raw), scratch_path(spark, "price-estimates")
+    history.estimate_unpublished_prices(current, runs.run_status(t.run_ledger)).write.parquet(path)
+    estimates = spark.read.parquet(path)
+    errors = history.estimate_errors(estimates, current).first()
+    log.info("price estimates: %s", errors.asDict())
+    return estimates.select("run_id", "forecast_time", "estimated_price_eur_mwh")
+
+
 def quality_suite(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Run the fourteen checks on the latest run, store them, and return the stored rows.
 
