@@ -25,9 +25,9 @@ def _cell(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else v
     if isinstance(v, Decimal):
-        return round(float(v), 9)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -54,7 +54,7 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, res.fetchall()
 
 
-def assert_same(actual: tuple[list[str], list[tuple]], expected: tuple[list[str], list[tuple]], tol: float = 1e-6):
+def assert_same(actual: tuple[list[str], list[tuple]], expected: tuple[list[str], list[tuple]], tol: float = 1e-12):
     a_cols, a_rows = actual
     e_cols, e_rows = expected
     assert a_cols == e_cols, f"columns differ: {a_cols} != {e_cols}"

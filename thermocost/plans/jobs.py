@@ -20,11 +20,6 @@ from .context import JobContext
 # ---- staging, runs and marts ------------------------------------------------------
 
 
-def upsert_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Current staging: one row per run, location and hour from the load log."""
-    return staging.upsert_staging(Inputs(spark, root).weather_hourly_raw)
-
-
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
     """Bring an older staging layout (no price, no URL) to the current schema."""
     older = Inputs(spark, root).weather_hourly_raw.drop("price_eur_mwh", "source_url")

@@ -404,6 +404,13 @@ def new_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
     return wh
 
 
+def upsert_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Write current staging, one row per run, location and hour of the load log, and return it."""
+    wh = Warehouse(spark, scratch_path(spark, "staging"))
+    wh.replace({"staging": staging.upsert_staging(Inputs(spark, root).weather_hourly_raw)}, {"staging": ["run_id", "location_id"]})
+    return wh.read("staging")
+
+
 def refresh_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Reseed the dimension from the seed table and return the written dimension."""
     wh = dimension_warehouse(spark, root, "refresh-dimension")
@@ -514,13 +521,20 @@ def load_dashboard(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
     return DashboardSnapshot(rid, reports.hourly_report(ctx.latest_hourly(), ctx.dim), reports.daily_report(ctx.latest_daily()), run, checks)
 
 
+def _landed(responses: DataFrame, label: str) -> DataFrame:
+    """Write responses before anyone reads them, so that each is requested once."""
+    path = scratch_path(responses.sparkSession, label)
+    responses.write.parquet(path)
+    return responses.sparkSession.read.parquet(path)
+
+
 def fetch_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch a forecast for every active location with the configured transport."""
+    """Fetch and land a forecast for every active location; returns the landed responses."""
     dim = Inputs(spark, root).dim_location
-    return fetch.fetch_forecasts(dimension.active_locations(dim), forecast_days=DEFAULT_MODEL.default_days)
+    return _landed(fetch.fetch_forecasts(dimension.active_locations(dim), forecast_days=DEFAULT_MODEL.default_days), "forecasts")
 
 
 def fetch_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch day-ahead prices for every valid request window with the configured transport."""
+    """Fetch and land day-ahead prices for every valid request window; returns the landed responses."""
     windows = runs.request_windows(Inputs(spark, root).run_ledger).where(F.col("valid"))
-    return fetch.fetch_prices(windows)
+    return _landed(fetch.fetch_prices(windows), "prices")

@@ -77,8 +77,9 @@ class RunSnapshots:
 class LandedLog:
     """Append-only landing of micro-batch input rows, one new folder per attempt.
 
-    A replayed batch lands its rows again in a new folder; readers take one
-    attempt per batch, so nothing is counted twice.
+    An attempt counts once its entry under ``done`` is written, after its rows. A
+    replayed batch lands its rows again; readers take one completed attempt of
+    each batch, so nothing is lost or counted twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -87,16 +88,15 @@ class LandedLog:
         self.schema = schema
 
     def land(self, rows: DataFrame, batch_id: int) -> None:
-        write_id = uuid.uuid4().hex
-        rows.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/write_id={write_id}")
+        attempt = f"batch_id={batch_id}/write_id={uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(f"{self.path}/rows/{attempt}")
+        self.spark.range(1).write.mode("errorifexists").parquet(f"{self.path}/done/{attempt}")
 
     def read(self) -> DataFrame:
-        if not _exists(self.spark, self.path):
+        if not _exists(self.spark, f"{self.path}/done"):
             return self.spark.createDataFrame([], self.schema)
-        schema = T.StructType(
-            list(self.schema.fields)
-            + [T.StructField("batch_id", T.LongType()), T.StructField("write_id", T.StringType())]
-        )
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        chosen = rows.groupBy("batch_id").agg(F.min("write_id").alias("write_id"))
-        return rows.join(F.broadcast(chosen), ["batch_id", "write_id"], "left_semi").drop("batch_id", "write_id")
+        attempt = [T.StructField("batch_id", T.LongType()), T.StructField("write_id", T.StringType())]
+        rows = self.spark.read.schema(T.StructType(list(self.schema.fields) + attempt)).parquet(f"{self.path}/rows")
+        done = self.spark.read.schema(T.StructType([T.StructField("id", T.LongType()), *attempt])).parquet(f"{self.path}/done")
+        chosen = done.groupBy("batch_id").agg(F.min("write_id").alias("write_id"))
+        return rows.join(chosen, ["batch_id", "write_id"], "left_semi").drop("batch_id", "write_id")
