@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,36 @@ def test_near_duplicates(spark, group_nodes):
     assert Counter(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect())) == components(rows)
 
 
+def revised(rng: random.Random, times: int) -> list[list[str]]:
+    """A text and its versions, each with two more words replaced, so that only neighbours link."""
+    versions = [["w%d" % rng.randrange(10**9) for _ in range(100)]]
+    for i in range(times):
+        versions.append(list(versions[-1]))
+        for place in (14 * i + 3, 14 * i + 10):
+            versions[-1][place % 98] = "v%d" % rng.randrange(10**9)
+    return versions
+
+
+def test_near_duplicates_connected_by_single_links(spark):
+    # Invented texts: long chains of versions, and pairs of families that only the versions between them connect.
+    rng, texts = random.Random(3), []
+    for _ in range(20):
+        texts += revised(rng, 14)
+        bridge = revised(rng, 4)
+        texts += bridge + [[*end[:-1], "x%d" % i] for end in (bridge[0], bridge[-1]) for i in range(6)]
+    rng.shuffle(texts)
+    rows = [(i, " ".join(t), "s", "x", "y") for i, t in enumerate(texts)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3), group_nodes=5)
+    assert Counter(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect())) == components(rows)
+
+
+def test_links_to_documents_that_do_not_ask():
+    # The second links with both others, which do not link with each other; the first is the centre.
+    grams = [np.arange(i, i + 100, dtype=np.uint64) for i in (0, 10, 20)]
+    columns = np.arange(3), np.full(3, 100), grams, np.array([True, True, False]), np.array([3.0, 2.0, 1.0])
+    assert {frozenset(pair) for pair in near_duplicates.find_links(*columns, 75)} == {frozenset((0, 1)), frozenset((1, 2))}
+
+
 def test_near_duplicates_of_nothing(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicates(docs).count() == 0

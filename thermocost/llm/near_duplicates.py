@@ -239,8 +239,10 @@ def find_links(nodes: np.ndarray, sizes: np.ndarray, grams: list[np.ndarray], qu
     for i in np.flatnonzero(100 * common >= percent * (sizes + sizes[hub] - common)).tolist():
         if i != hub:
             link(i, hub)
+    # Only where every document asks, those that are not connected with the centre find what links to a skipped one.
+    all_ask = bool(queries.all())
     for q in np.flatnonzero(queries).tolist():
-        if find(q) == find(hub):
+        if all_ask and find(q) == find(hub):
             continue
         own = inverse[bounds[q] : bounds[q + 1]]
         own = own[np.argsort(held[own], kind="stable")]
