@@ -79,3 +79,11 @@ def test_surrogates_differ(spark):
     rows = entities.collect()
     new = spark.createDataFrame([(r["value"], again.get(r["entity"], 0)) for r in rows], "v string, a int").select(surrogates.surrogate(surrogates.F.col("v"), surrogates.F.col("a"), "k")).collect()
     assert len({r[0] for r in new}) == len(values)
+
+
+def test_short_names_have_surrogates(spark):
+    # Made-up persons: more surnames of two letters than there are others of that length.
+    names = [a + b for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"]
+    docs = spark.createDataFrame([(i, f"Mr {n} came.") for i, n in enumerate(names)], "doc_id long, text string")
+    new = {re.fullmatch(r"Mr (\w+) came\.", r["text"])[1] for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert len(new) == len(names) and not new & set(names)

@@ -4,7 +4,8 @@ Found are e-mail addresses, telephone and card numbers, social security numbers,
 IPv4 addresses, hexadecimal secrets and names after a title. A keyed hash of the
 entity chooses the new characters, so one entity has one surrogate everywhere,
 whatever its case and separators. Entities whose surrogates coincide, with each
-other or with an entity of the corpus, get another attempt.
+other or with an entity of the corpus, get another attempt; later attempts lengthen them, so that
+short names do not run out of surrogates.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ HINT = rf"[0-9@]|{_TITLE}\p{{Lu}}"
 # Letters by script: small ones, vowels first where names need them.
 LATIN_VOWELS, LATIN_REST = "aeiou", "bcdfghjklmnpqrstvwxyz"
 CYRILLIC, GREEK = "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω"
-MOST_ATTEMPTS = 50
+ATTEMPTS_BY_LENGTH = 3  # before surrogates get one more letter or digit
 
 
 def _kind(value: Column) -> Column:
@@ -51,6 +52,7 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
     fixed = F.regexp_extract(value, rf"^(?:{_TITLE}|\+[0-9]{{1,2}}(?=[^0-9]))", 0)
     ending = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0)).otherwise("")
     core = F.substring(value, F.length(fixed) + 1, F.length(value) - F.length(fixed) - F.length(ending))
+    core = F.concat(core, F.repeat(F.substring(core, -1, 1), F.floor(attempt / ATTEMPTS_BY_LENGTH).cast("int")))
     given = F.length(F.regexp_extract(core, r"^\p{L}+", 0))
     female = value.rlike("^(?:" + "|".join(FEMALE) + r")\.? ")
 
@@ -82,7 +84,7 @@ def _attempts(entities: DataFrame, key: str) -> DataFrame:
     """
     originals = entities.select(F.col("entity").alias("taken"))
     now = entities.withColumn("attempt", F.lit(0))
-    for _ in range(MOST_ATTEMPTS):
+    while True:
         tried = now.withColumn("new", identity(surrogate(F.col("value"), F.col("attempt"), key)))
         turn = F.row_number().over(Window.partitionBy("new").orderBy("attempt", "entity"))
         judged = tried.withColumn("turn", turn).join(originals, F.col("new") == F.col("taken"), "left")
@@ -91,7 +93,6 @@ def _attempts(entities: DataFrame, key: str) -> DataFrame:
         if now.where("clash").isEmpty():
             return now.where("attempt > 0").select("entity", "attempt")
         now = now.drop("clash")
-    raise ValueError("there are more entities of one format than surrogates for them")
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
