@@ -87,3 +87,15 @@ def test_short_names_have_surrogates(spark):
     docs = spark.createDataFrame([(i, f"Mr {n} came.") for i, n in enumerate(names)], "doc_id long, text string")
     new = {re.fullmatch(r"Mr (\w+) came\.", r["text"])[1] for r in surrogates.replace_personal_data(docs, "key").collect()}
     assert len(new) == len(names) and not new & set(names)
+
+
+def test_whole_names_are_replaced(spark):
+    # Made-up persons.
+    texts = ["Mr McDonald's car", "Frau Meyer-Schulz kam", "Mrs Anna Maria Schmidt left", "Mrs Schmidt and Mr O'Brien left", "Herr von Berg kam", "Herr Dr. J.R. Weber und Frau Berg"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(surrogates.replace_personal_data(docs, "key").collect(), key=lambda r: r["doc_id"])
+    new = [r["text"] for r in rows]
+    assert [r["n_entities"] for r in rows] == [1, 1, 1, 2, 1, 2]
+    assert not re.search("Donald|Meyer|Schulz|Anna|Maria|Schmidt|Brien|Berg|Weber", " ".join(new))
+    assert re.fullmatch(r"Mr \w+'s car", new[0]) and re.fullmatch(r"Frau \w+-\w+ kam", new[1])
+    assert new[2].split()[3] == new[3].split()[1] and new[4].split()[2] == new[5].split()[-1]

@@ -3,7 +3,8 @@
 Found are e-mail addresses, telephone and card numbers, social security numbers,
 IPv4 addresses, hexadecimal secrets and names after a title. A keyed hash of the
 entity chooses the new characters, so one entity has one surrogate everywhere,
-whatever its case and separators. Entities whose surrogates coincide, with each
+whatever its case and separators. Each part of a name is an entity, so a surname
+has one surrogate with and without given names. Entities whose surrogates coincide, with each
 other or with an entity of the corpus, get another attempt; later attempts lengthen them, so that
 short names do not run out of surrogates.
 """
@@ -17,7 +18,7 @@ from ..session import scratch_path
 
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Don")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Doña")
-_TITLE = "(?:" + "|".join(sorted(MALE + FEMALE, key=len, reverse=True)) + r")\.? "
+_TITLE = "(?:" + "|".join(sorted(MALE + FEMALE, key=len, reverse=True)) + r")\.? (?:(?:Dr|Prof)\.? )*"
 _WORD = r"\p{L}\p{N}"
 EMAIL = rf"(?<![{_WORD}._%+-])[{_WORD}._%+-]++@[{_WORD}-]+(?:\.[{_WORD}-]+)+"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
@@ -25,9 +26,14 @@ ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 CARD = r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])"
 PHONE = r"\+[0-9]{1,3}(?: [0-9]{1,2}){5}(?![0-9])|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2}(?![0-9])|(?<![0-9+(-])(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9-])"
 SECURITY = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-NAME = rf"(?<!\p{{L}}){_TITLE}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+# A name's parts: capitalized words with apostrophes and hyphens, or initials, after any particles.
+_PARTICLES = "(?:(?:von|vom|van|zu|zur|zum|den|der|de|da|das|do|dos|del|della|di|du|la|las|le|los|ten|ter|bin|ibn|al|el|y) )*"
+_PART = rf"{_PARTICLES}(?!{_TITLE})(?:[dl]['’]|[ae]l-)?\p{{Lu}}[\p{{L}}\p{{M}}]*(?:['’](?:\p{{Lu}}\p{{L}}*|\p{{L}}{{3,}})|-[\p{{L}}\p{{M}}]+|(?<=[ .-]\p{{Lu}})\.)*"
+NAME = rf"(?<!\p{{L}}){_TITLE}{_PART}(?:(?: |(?<=\.)-?){_PART})*"
 ENTITY = "|".join((EMAIL, SECRET, ADDRESS, CARD, PHONE, SECURITY, NAME))
-HINT = rf"[0-9@]|{_TITLE}\p{{Lu}}"
+HINT = rf"[0-9@]|{_TITLE}"
+# Marks before the parts of a name: given name of a woman or man, any other part, and what stays as it is.
+WOMAN, MAN, OTHER, KEPT = "♀♂~="
 # Letters by script: small ones, vowels first where names need them.
 LATIN_VOWELS, LATIN_REST = "aeiou", "bcdfghjklmnpqrstvwxyz"
 CYRILLIC, GREEK = "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω"
@@ -35,13 +41,30 @@ ATTEMPTS_BY_LENGTH = 3  # before surrogates get one more letter or digit
 
 
 def _kind(value: Column) -> Column:
-    kinds = F.when(value.contains("@"), "email").when(value.rlike(rf"^{_TITLE}"), "name").when(value.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), "address")
+    kinds = F.when(value.contains("@"), "email").when(value.rlike(f"^[{WOMAN}{MAN}{OTHER}]"), "name").when(value.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), "address")
     return kinds.when(value.rlike("^[0-9A-Fa-f]{32,64}$"), "secret").otherwise("number")
 
 
+def _parts(value: Column) -> Column:
+    """The entities in a mention: the marked parts of a name, else the mention itself."""
+    words = F.split(F.regexp_replace(value, rf"^{_TITLE}", ""), " ")
+    given = F.when(value.rlike("^(?:" + "|".join(FEMALE) + r")\.? "), WOMAN).otherwise(MAN)
+
+    def marked(word: Column, place: Column) -> Column:
+        mark = F.when(word.rlike(r"^\p{Ll}+$"), KEPT).when((place == 0) & (F.size(words) > 1), given).otherwise(OTHER)
+        return F.concat(mark, word)
+
+    return F.when(value.rlike(rf"^{_TITLE}"), F.transform(words, marked)).otherwise(F.array(value))
+
+
+def _entities(mentions: Column) -> Column:
+    """The entities of ``mentions`` that need surrogates of their own; initials, which many persons share, do not."""
+    return F.filter(F.flatten(F.transform(mentions, _parts)), lambda part: ~part.rlike(rf"^(?:{KEPT}.*|[{WOMAN}{MAN}{OTHER}](?:\p{{L}}\.?-?|(?:\p{{L}}\.-?)+))$"))
+
+
 def identity(value: Column) -> Column:
-    """What makes two mentions the same entity: its kind, and its text without case, title and separators."""
-    plain = F.lower(F.regexp_replace(value, rf"^{_TITLE}", ""))
+    """What makes two mentions the same entity: its kind, and its text without case and separators."""
+    plain = F.translate(F.lower(value), "’", "'")
     loose = F.regexp_replace(plain, r"[^0-9a-z]", "")
     return F.concat_ws(":", _kind(value), F.when(_kind(value) == "number", loose).otherwise(plain))
 
@@ -49,12 +72,10 @@ def identity(value: Column) -> Column:
 def surrogate(value: Column, attempt: Column, key: str) -> Column:
     """The replacement of ``value``; equal for all mentions of an entity but for their format."""
     kind, digest = _kind(value), F.sha2(F.concat_ws("|", F.lit(key), identity(value), attempt.cast("string")), 512)
-    fixed = F.regexp_extract(value, rf"^(?:{_TITLE}|\+[0-9]{{1,2}}(?=[^0-9]))", 0)
+    fixed = F.regexp_extract(value, rf"^(?:[{WOMAN}{MAN}{OTHER}]|\+[0-9]{{1,2}}(?=[^0-9]))", 0)
     ending = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0)).otherwise("")
     core = F.substring(value, F.length(fixed) + 1, F.length(value) - F.length(fixed) - F.length(ending))
     core = F.concat(core, F.repeat(F.substring(core, -1, 1), F.floor(attempt / ATTEMPTS_BY_LENGTH).cast("int")))
-    given = F.length(F.regexp_extract(core, r"^\p{L}+", 0))
-    female = value.rlike("^(?:" + "|".join(FEMALE) + r")\.? ")
 
     def letter(place: Column) -> Column:
         old = F.substring(core, place, F.lit(1))
@@ -65,7 +86,7 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
             return F.substring(F.lit(letters), number % len(letters) + 1, F.lit(1))
 
         small = F.lower(old)
-        last = F.when((kind == "name") & (place == given), F.when(female, "a").otherwise("o"))
+        last = F.when(place == F.length(core), F.when(fixed == WOMAN, "a").when(fixed == MAN, "o"))
         new = F.when(kind == "secret", among("abcdef")).when(small.rlike("[а-яё]"), among(CYRILLIC)).when(small.rlike("[α-ώ]"), among(GREEK))
         new = F.coalesce(new, last, F.when(small.rlike("[aeiouáéíóúäöüàèùâêîôû]"), among(LATIN_VOWELS)).otherwise(among(LATIN_REST)))
         return F.when(old.rlike("[0-9]"), (number % 10).cast("string")).when(~old.rlike(r"\p{L}"), old).when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
@@ -105,18 +126,23 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     text = F.col("text")
     found = F.when(text.rlike(HINT), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
     path = scratch_path(spark, "entities")
-    docs.select(F.explode(found).alias("value")).groupBy(identity(F.col("value")).alias("entity")).agg(F.min("value").alias("value")).write.parquet(path)
+    docs.select(F.explode(_entities(found)).alias("value")).groupBy(identity(F.col("value")).alias("entity")).agg(F.min("value").alias("value")).write.parquet(path)
     again = _attempts(spark.read.parquet(path), key)
     rows = docs.drop("n_entities").withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
     attempts = F.create_map().cast("map<string,int>")
     if not again.isEmpty():
         # Only documents that mention such an entity take part in the joins that look it up.
         rows = rows.withColumn("_row", F.xxhash64("text"))
-        mentions = rows.select("_row", F.explode("_found").alias("value")).select("_row", identity(F.col("value")).alias("entity")).distinct()
+        mentions = rows.select("_row", F.explode(_entities(F.col("_found"))).alias("value")).select("_row", identity(F.col("value")).alias("entity")).distinct()
         lists = mentions.join(again, "entity").groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("_again"))
         rows = rows.join(lists, "_row", "left")
         attempts = F.col("_again")
-    new = F.transform("_found", lambda v: surrogate(v, F.coalesce(F.try_element_at(attempts, identity(v)), F.lit(0)), key))
+
+    def replaced(part: Column) -> Column:
+        new = surrogate(part, F.coalesce(F.try_element_at(attempts, identity(part)), F.lit(0)), key)
+        return F.when(part.startswith(KEPT), F.substring(part, 2, 1 << 30)).otherwise(F.regexp_replace(new, f"^[{WOMAN}{MAN}{OTHER}]", ""))
+
+    new = F.transform("_found", lambda v: F.concat(F.regexp_extract(v, rf"^(?:{_TITLE})?", 0), F.array_join(F.transform(_parts(v), replaced), " ")))
     joined = F.array_join(F.zip_with(F.split("text", ENTITY, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     columns = [c for c in docs.columns if c != "n_entities"]
     return rows.withColumn("text", F.when(F.size("_found") > 0, joined).otherwise(text)).select(*columns, F.size("_found").alias("n_entities"))
