@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based ``name`` column ranking rows by ``order`` (a total order)."""
+def with_position(df: DataFrame, order: list[Column], name: str = "position", kind: str = "int") -> DataFrame:
+    """Add a 1-based ``name`` column of type ``kind`` ranking rows by ``order`` (a total order)."""
     checkpoint_root(df.sparkSession)
     tagged = (
         df.orderBy(*order)
@@ -32,12 +32,12 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     )
     return (
         tagged.join(F.broadcast(offsets), "_pos_part")
-        .withColumn(name, (F.col("_pos_offset") + F.col("_pos_id") - F.col("_pos_first") + 1).cast("int"))
+        .withColumn(name, (F.col("_pos_offset") + F.col("_pos_id") - F.col("_pos_first") + 1).cast(kind))
         .drop("_pos_part", "_pos_id", "_pos_n", "_pos_first", "_pos_offset")
     )
 
 
-def with_group_position(df: DataFrame, group: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+def with_group_position(df: DataFrame, group: list[str], order: list[Column], name: str = "rank", kind: str = "int") -> DataFrame:
     """Add a 1-based ``name`` ranking rows by ``order`` within each ``group``.
 
     Same result as ``row_number()`` over a window partitioned by ``group``, but
@@ -45,9 +45,9 @@ def with_group_position(df: DataFrame, group: list[str], order: list[Column], na
     (group, order) order, and each group's first position is subtracted. The
     table of first positions has one row per group.
     """
-    ranked = with_position(df, [F.col(g) for g in group] + list(order), "_gpos")
+    ranked = with_position(df, [F.col(g) for g in group] + list(order), "_gpos", "long")
     firsts = ranked.groupBy(*group).agg(F.min("_gpos").alias("_gfirst"))
     return (
         ranked.join(firsts, group)
-        .select(*df.columns, (F.col("_gpos") - F.col("_gfirst") + 1).cast("int").alias(name))
+        .select(*df.columns, (F.col("_gpos") - F.col("_gfirst") + 1).cast(kind).alias(name))
     )
