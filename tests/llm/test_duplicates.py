@@ -139,7 +139,37 @@ def test_mix_meets_its_targets(spark):
     assert taken.where("taken > 2 * _size or taken < 0").isEmpty()
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert mixed.select(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).first()[0] == sum(t["taken"] for t in total)
+    # Whole documents only, as often as leaves each source nearest its target.
+    known, taken_of = Counter(rows), taken.select("doc_id", "_size", "taken").distinct().collect()
+    times = Counter(map(tuple, mixed.collect()))
+    assert set(times) <= set(known)
+    expected = {(r["doc_id"], int(r["taken"] / r["_size"] + 0.5)) for r in taken_of if r["_size"]}
+    assert {(row[0], n // known[row]) for row, n in times.items()} == {e for e in expected if e[1]}
+
+
+def plain_targets(sizes: dict, share: float = 1.5, most: int = 2) -> dict:
+    """Targets by sharing out again and again what full sources leave over."""
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    target, left, free = dict.fromkeys(sizes, 0.0), share * sum(sizes.values()), set(sizes)
+    while left > 1e-9 and free:
+        part = left / sum(weight[s] for s in free)
+        for s in free:
+            target[s] += part * weight[s]
+        left = sum(max(0.0, target[s] - most * sizes[s]) for s in free)
+        free = {s for s in free if target[s] < most * sizes[s]}
+        target = {s: min(t, most * sizes[s]) for s, t in target.items()}
+    return target
+
+
+def test_targets_match_repeated_sharing(spark):
+    rng = random.Random(8)
+    for _ in range(3):
+        sizes = {s: rng.choice([1, 5, 40, 300, 2000]) for s in (None, "a", "B", "é", "zz", "c", "d")}
+        rows = [(i, " ".join(["w"] * n), s, "x", "y") for i, (s, n) in enumerate(sizes.items())]
+        found = mixing.source_targets(mixing.measured(spark.createDataFrame(rows, SCHEMA))).collect()
+        expected = plain_targets(sizes)
+        for r in found:
+            assert r["target"] == pytest.approx(expected[None if r["_source"]["none"] else r["_source"]["name"]])
 
 
 def test_mix_of_nothing(spark):

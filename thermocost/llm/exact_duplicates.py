@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from .rows import whole_row
 
-# Keyed state on disk. Without preallocated files, many small partitions take little space.
+# Keyed state on disk. Without preallocated files, many small partitions take little space; with
+# frequent maintenance, executors soon close the stores of a finished query and free their memory.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.maintenanceInterval": "5s",
 }
 DIGEST_DIGITS = 64
 
@@ -106,8 +109,8 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     docs.write.parquet(landed)
     dropped = exact_duplicates(spark, landed).where("not kept").select("file", "row")
     found = spark.read.parquet(landed)
-    at = F.struct(*_locator()).alias("_at")
-    return found.select(*found.columns, at).join(dropped.select(F.struct("file", "row").alias("_at")).hint("shuffle_hash"), "_at", "left_anti").select(*found.columns)
+    at = F.struct(*_locator()).alias("at")
+    return found.select(whole_row(found), at).join(dropped.select(F.struct("file", "row").alias("at")).hint("shuffle_hash"), "at", "left_anti").select("row.*")
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:

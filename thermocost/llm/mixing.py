@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from .rows import whole_row
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -111,18 +112,13 @@ def mix_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself, with the columns of ``docs``: a document's row repeats as often as the mix takes it.
 
-    Where it takes a part, the text ends after so many words and ``n_chars``, if
-    there is such a column, follows.
+    The document that the mix takes in part is in it whole or not at all, whichever
+    leaves its source nearer the target: within half of that document.
     """
     _, ends = mix_documents(docs)
-    rows = taken_words(measured(docs), ends)
-    some = F.col("taken") % F.col("_size")
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), some.cast("int")), "")
-    copies = F.array_repeat(F.col("text"), (F.col("taken") / F.col("_size")).cast("int"))
-    texts = F.when(F.col("_size") == 0, F.array().cast("array<string>")).when(some > 0, F.concat(copies, F.array(start))).otherwise(copies)
-    rows = rows.withColumn("_copy", F.explode(texts))
-    length = {"n_chars": F.when(F.col("_copy") == F.col("text"), F.col("n_chars")).otherwise(F.length("_copy"))} if "n_chars" in docs.columns else {}
-    return rows.withColumns(length).withColumn("text", F.col("_copy")).select(*docs.columns)
+    rows = taken_words(measured(docs.select(whole_row(docs), "doc_id", "text", "source")), ends)
+    copies = F.when(F.col("_size") > 0, F.round(F.col("taken") / F.col("_size"))).otherwise(0).cast("int")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from .components import connected_components
+from .rows import whole_row
 from .wordhash import hash_words, shingle_sets
 
 WIDTH = 5
@@ -360,8 +361,8 @@ def without_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int =
     rows = docs.sparkSession.read.parquet(path)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))["row_key"]
     kept = rows.groupBy("component").agg(first.alias("kept"))
-    dropped = rows.join(kept, "component").where("row_key <> kept").select(F.col("row_key").alias("_row")).distinct()
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(dropped.hint("shuffle_hash"), "_row", "left_anti").select(*docs.columns)
+    dropped = rows.join(kept, "component").where("row_key <> kept").select("row_key").distinct()
+    return docs.select(whole_row(docs), F.xxhash64("doc_id", "text").alias("row_key")).join(dropped.hint("shuffle_hash"), "row_key", "left_anti").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -117,7 +117,8 @@ def read_token_files(manifest: DataFrame, with_ids: bool = False) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*columns, pa.array([t.astype(np.int32) for t in texts], pa.list_(pa.int32()))] if with_ids else columns, [*names, "ids"] if with_ids else names)
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return manifest.repartition(F.col("shard")).mapInArrow(read, schema)
+    # As many partitions as shards, or adaptive execution would merge the small manifest into one.
+    return manifest.repartitionByRange(max(1, manifest.count()), "shard").mapInArrow(read, schema)
 
 
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:

@@ -36,7 +36,7 @@ def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
     rows = vectors.where(x.isNotNull() & (F.size(x) > 0) & finite).select(F.col("vec_id").cast("long"), F.transform(x, lambda v: F.floor(v * scale).cast("double")).alias("values"))
     rows = rows.withColumn("norm", F.sqrt(F.aggregate("values", F.lit(0.0), lambda s, v: s + v * v)))
-    return with_position(rows, [F.col("norm").desc(), F.col("vec_id"), F.xxhash64("values")], "position").withColumn("position", F.col("position").cast("long"))
+    return with_position(rows, [F.col("norm").desc(), F.col("vec_id"), F.xxhash64("values")], "position", "long")
 
 
 def _packed(rows: DataFrame, block: str) -> DataFrame:

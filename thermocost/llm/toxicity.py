@@ -8,6 +8,7 @@ calibrated for each language, which is told from the text's function words.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,10 +19,13 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from .labelled import SURE, fitting_rows, fold
 from .pieces import text_slices
+from .rows import unused_name
 from .wordhash import NOT_LETTERS, hash_words
 
 FOLDS, HELD_OUT = 3, 1
-FIT_ROWS = 6_000  # the most labelled texts that are sent to the driver for fitting
+FIT_ROWS = 6_000  # the most labelled texts that the one fitting task holds
+LEAST_LABELS = 20  # toxic ones and clean ones, for a limit of a language's own
+STEP, FARTHEST = 0.02, 20  # of the histogram of answers that limits are set by
 BITS = 18  # of an embedding table's size
 WIDTHS, FILTERS, HALF = (1, 2, 3), 4, 4  # words under a filter; filters of each width; numbers a table gives for a word
 # Function words that tell the languages apart.
@@ -91,11 +95,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(raw - self.limits[language] + np.log(SURE / (1 - SURE)), -50, 50)))
 
     def fit(self, texts: pa.Array, y: np.ndarray, epochs: int = 6, rate: float = 0.05, batch: int = 32) -> ToxicityModel:
-        """Fit to ``texts`` with labels ``y`` and calibrate; without both labels, nothing is toxic."""
+        """Fit to ``texts`` with labels ``y``; without both labels, nothing is toxic."""
         if len(np.unique(y)) < 2:
             self.limits[:] = 50
             return self
-        # Few texts at a time, as the driver's memory is small.
+        # Few texts at a time, to bound the memory.
         parts = [texts.slice(i, 200) for i in range(0, len(texts), 200)]
         read = [self.read(part) for part in parts]
         docs = [p[:, a:b] for p, begins, _ in read for a, b in zip(begins, [*begins[1:], p.shape[1]], strict=True)]
@@ -106,8 +110,6 @@ class ToxicityModel:
             order = rng.permutation(len(docs))
             for i in range(0, len(order), batch):
                 self._step([docs[j] for j in order[i : i + batch]], y[order[i : i + batch]], weight[order[i : i + batch]], rate)
-        found = [self.raw(part) for part in parts]
-        self._calibrate(np.concatenate([r for r, _ in found]), np.concatenate([k for _, k in found]), y)
         return self
 
     def _start(self, docs: list[np.ndarray], y: np.ndarray) -> None:
@@ -142,51 +144,85 @@ class ToxicityModel:
                     np.subtract.at(self.tables[1], places[1, at], change[:, HALF:])
         self.tables[:, -1] = 0
 
-    def _calibrate(self, raw: np.ndarray, language: np.ndarray, y: np.ndarray) -> None:
-        """Set each language's limit where most labels come out right; rare ones share that of all."""
+    def calibrate(self, language: np.ndarray, raw: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> ToxicityModel:
+        """Set each language's limit where most labels come out right, given how many texts of either label have each ``raw``."""
 
-        def limit(r: np.ndarray, own: np.ndarray) -> float:
-            order = np.argsort(r)
-            r, own = r[order], own[order]
+        def limit(own: np.ndarray) -> float:
+            order = np.argsort(raw[own], kind="stable")
+            r, t, c = raw[own][order], toxic[own][order], clean[own][order]
             # Errors if everything from place i on is called toxic.
-            errors = np.concatenate(([0], np.cumsum(own == 1))) + np.concatenate((np.cumsum((own == 0)[::-1])[::-1], [0]))
-            best = np.flatnonzero(errors == errors.min())
+            errors = np.concatenate(([0], np.cumsum(t))) + np.concatenate((np.cumsum(c[::-1])[::-1], [0]))
             edges = np.concatenate(([r[0] - 1], (r[1:] + r[:-1]) / 2, [r[-1] + 1]))
-            return float(np.median(edges[best]))
+            return float(np.median(edges[errors == errors.min()]))
 
-        self.limits[:] = limit(raw, y)
+        if toxic.sum() and clean.sum():
+            self.limits[:] = limit(np.ones(len(raw), bool))
         for k in range(len(self.limits)):
-            if (y[language == k] == 1).sum() >= 20 and (y[language == k] == 0).sum() >= 20:
-                self.limits[k] = limit(raw[language == k], y[language == k])
+            own = language == k
+            if min(toxic[own].sum(), clean[own].sum()) >= LEAST_LABELS:
+                self.limits[k] = limit(own)
+        return self
+
+
+def fitted_model(texts: DataFrame, labels: DataFrame, folds: int, held_out: int, fit_rows: int) -> ToxicityModel:
+    """Fit a classifier in one task on a bounded sample, then calibrate it on all labelled ``texts (doc_id, text)``.
+
+    Nothing but the model and a histogram of its answers reaches the driver.
+    """
+    order = F.xxhash64("doc_id", "text")
+    rows = fitting_rows(texts, labels, "toxic", folds, held_out, fit_rows).repartition(1).sortWithinPartitions(order, "text").select("text", "toxic")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())])).combine_chunks()
+        text = sample.column("text").chunk(0) if len(sample) else pa.array([], pa.string())
+        model = ToxicityModel().fit(text, sample.column("toxic").to_numpy().astype(float))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    found = rows.mapInArrow(fit, "model binary").first()
+    model = pickle.loads(found["model"]) if found else ToxicityModel().fit(pa.array([], pa.string()), np.zeros(0))
+    sent = texts.sparkSession.sparkContext.broadcast(model)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for start, part in text_slices(b.column(1)):
+                raw, language = sent.value.raw(part)
+                step = np.round(np.clip(raw, -FARTHEST, FARTHEST) / STEP).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([b.column(0).slice(start, len(part)), pa.array(language.astype(np.int64)), pa.array(step)], ["doc_id", "language", "step"])
+
+    known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1) & (fold(folds) != held_out)).dropDuplicates(["doc_id"])
+    answers = texts.mapInArrow(answer, "doc_id long, language long, step long").join(known, "doc_id")
+    counts = answers.groupBy("language", "step").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
+    language, step, toxic, clean = (c.to_numpy() for c in counts.toArrow().columns)
+    return model.calibrate(language, step * STEP, toxic, clean)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = FOLDS, held_out: int = HELD_OUT, fit_rows: int = FIT_ROWS) -> DataFrame:
-    """``docs`` with ``score``, how likely the whole text is toxic.
+def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = FOLDS, held_out: int = HELD_OUT, fit_rows: int = FIT_ROWS, name: str = "score") -> DataFrame:
+    """``docs`` with ``name``, how likely the whole text is toxic.
 
     The classifier is fitted on at most ``fit_rows`` rows of ``labels (doc_id,
-    toxic)`` outside the held-out fold and sees nothing but the text. Null texts
-    count as empty and get a score too. Without usable labels no score reaches
-    the limit. All columns of ``docs`` stay, but for one named ``score``.
+    toxic)`` outside the held-out fold and sees nothing but the text. Its limits
+    are calibrated on all such rows; a language with fewer than LEAST_LABELS toxic
+    or clean ones takes the limit of all languages together. Null texts count as
+    empty and get a score too. Without usable labels no score reaches the limit.
+    All columns of ``docs`` stay, but for one called ``name``.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = fitting_rows(texts, labels, "toxic", folds, held_out, fit_rows).select("text", "toxic").toArrow()
-    text = rows.column("text").combine_chunks()
-    text = text if isinstance(text, pa.Array) else pa.array([], pa.string())
-    model = docs.sparkSession.sparkContext.broadcast(ToxicityModel().fit(text, rows.column("toxic").to_numpy().astype(float)))
-    kept = docs.drop("score")
+    model = docs.sparkSession.sparkContext.broadcast(fitted_model(texts, labels, folds, held_out, fit_rows))
+    kept = docs.drop(name)
     place = kept.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = [model.value.score(part) for _, part in text_slices(b.column(place))]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(np.concatenate(found) if found else np.zeros(0))], [*b.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(np.concatenate(found) if found else np.zeros(0))], [*b.schema.names, name])
 
-    return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
+    return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField(name, DoubleType())]))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those whose score reaches the limit; columns stay as they are."""
-    return score_toxicity(docs, labels).where(F.col("score") < SURE).select(*docs.columns)
+    name = unused_name(docs, "score")
+    return score_toxicity(docs, labels, name=name).where(F.col(name) < SURE).drop(name)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
