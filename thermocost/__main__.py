@@ -1,8 +1,9 @@
 """Command line: ``python -m thermocost <command> --root <inputs> --warehouse <folder>``.
 
-Commands mirror the hourly job: ``fetch`` (open a run, fetch prices and one
-forecast per active location, land and ingest them), ``ingest`` landed
-responses of open runs,
+Commands mirror the hourly job: ``fetch`` (reseed the dimension, open a run,
+fetch prices and one forecast per active location, land and ingest them),
+``resume`` (finish fetched runs that were stopped, from the responses that they
+had landed), ``ingest`` landed responses of open runs,
 ``transform`` (reseed the dimension and rebuild the marts), ``test`` (run and
 store the fourteen checks), ``run-all`` (the three in order, stopping at the
 first failure), ``reset`` (empty the tables and reseed), and ``check`` (print
@@ -42,7 +43,7 @@ def _warehouse(spark, root: str, folder: str) -> Warehouse:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="thermocost")
-    parser.add_argument("command", choices=["fetch", "ingest", "transform", "test", "run-all", "reset", "check"])
+    parser.add_argument("command", choices=["fetch", "resume", "ingest", "transform", "test", "run-all", "reset", "check"])
     parser.add_argument("--root", required=True, help="folder of the input tables")
     parser.add_argument("--warehouse", required=True, help="shared folder of the written tables")
     parser.add_argument("--as-of", default=DEFAULT_AS_OF, help="reference clock, local wall-clock time")
@@ -58,7 +59,10 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "fetch":
             run_id = str(uuid.uuid4())
             started = datetime.now(timezone.utc)
-            pipeline.fetch_run_job(wh, run_id, started, args.days, source_tz=args.source_tz).show(truncate=False)
+            pipeline.fetch_run_job(wh, run_id, started, args.days, inputs.location_seed, source_tz=args.source_tz).show(truncate=False)
+        elif args.command == "resume":
+            landed = [wh.read(name) for name in ("run_locations", "forecast_payloads", "price_payloads")]
+            pipeline.live_ingest_job(wh, inputs.location_seed, *landed).show(truncate=False)
         elif args.command == "ingest":
             stats, _ = pipeline.ingest_job(wh, inputs.forecast_payloads, inputs.price_payloads, source_tz=args.source_tz)
             stats.show(truncate=False)

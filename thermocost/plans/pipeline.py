@@ -28,7 +28,7 @@ from ..schemas import STAGING, columns
 from ..session import scratch_path
 from ..sources import fetch, payloads
 from ..sources.tables import Inputs, table_path
-from .warehouse import Warehouse
+from .warehouse import TABLE_SCHEMAS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -106,8 +106,26 @@ def live_ingest_job(
     Reseeds the dimension first. A run succeeds if each location it asked for
     answered within the allowed attempts and its prices are a JSON object. Staged
     rows and ledger closes are committed together, so a stopped job can be run
-    again. Returns one row per run with its outcome.
+    again. If a step raises, all runs still open are closed as ``error`` with the
+    reason, and the exception goes on. Returns one row per run with its outcome.
     """
+    try:
+        return _finish_live_runs(wh, seed, run_locations, forecast_payloads, price_payloads, model)
+    except Exception as exc:
+        failed = ingest.open_runs(wh.read("run_ledger"), forecast_payloads)
+        _close_as_error(wh, failed.select("run_id", "fetched_at", "source_name", "forecast_days"), exc)
+        raise
+
+
+def _close_as_error(wh: Warehouse, failed: DataFrame, exc: Exception) -> None:
+    """Add a closing row for each of the ``failed`` runs to the ledger."""
+    closes = failed.withColumns({"status": F.lit("error"), "message": F.lit(f"{type(exc).__name__}: {exc}"), "logged_at": F.lit(datetime.now(timezone.utc))})
+    wh.commit([("run_ledger", wh.stage("run_ledger", closes), "append", None)])
+
+
+def _finish_live_runs(
+    wh: Warehouse, seed: DataFrame, run_locations: DataFrame, forecast_payloads: DataFrame, price_payloads: DataFrame, model: CostModel
+) -> DataFrame:
     dim, _ = refresh_dimension_job(wh, seed)
     open_ = ingest.open_runs(wh.read("run_ledger"), forecast_payloads)
     answers_path, outcome_path = scratch_path(wh.spark, "answers"), scratch_path(wh.spark, "outcomes")
@@ -133,6 +151,7 @@ def fetch_run_job(
     run_id: str,
     started_at: datetime,
     forecast_days: int | None = None,
+    seed: DataFrame | None = None,
     source_name: str = "open-meteo",
     transport: fetch.Transport = fetch.http_transport,
     forecast_policy: fetch.FetchPolicy = fetch.FORECAST_POLICY,
@@ -142,8 +161,9 @@ def fetch_run_job(
 ) -> DataFrame:
     """One live run: open it in the ledger, fetch and land responses, ingest them.
 
-    The horizon is checked before anything else. The run is opened as
-    ``running``; prices for its request window and one forecast per active
+    The horizon is checked before anything else, then the dimension is reseeded if
+    a ``seed`` is given. The run is opened as ``running`` with the list of locations
+    it requests, by which :func:`live_ingest_job` can finish it if it is stopped; prices for its request window and one forecast per active
     location are fetched on the executors and landed (failed attempts too);
     then :func:`ingest_job` validates, prices and stages the rows and closes
     the run as ``success`` or ``error``. Returns the ingest stats. If a location
@@ -154,12 +174,13 @@ def fetch_run_job(
     if not isinstance(days, int) or not model.min_days <= days <= model.max_days:
         raise InvalidHorizon(f"forecast_days must be an integer in {model.min_days}-{model.max_days}, got {days!r}")
     spark = wh.spark
-    dim = wh.read("dim_location")
+    dim = wh.read("dim_location") if seed is None else refresh_dimension_job(wh, seed)[0]
     dimension.require_active(dim)
     opened = spark.createDataFrame(
         [(run_id, started_at, source_name, days, "running", None, started_at)], schemas.RUN_LEDGER
     )
-    wh.commit([("run_ledger", wh.stage("run_ledger", opened), "append", None)])
+    requested = dimension.active_locations(dim).select(F.lit(run_id).alias("run_id"), "location_id", F.lit(started_at).alias("requested_at"))
+    wh.commit([("run_ledger", wh.stage("run_ledger", opened), "append", None), ("run_locations", wh.stage("run_locations", requested), "append", None)])
     try:
         windows = runs.request_windows(opened, model).where(F.col("valid"))
         prices = fetch.fetch_prices(windows, transport, price_policy).select(*columns(schemas.PRICE_PAYLOADS))
@@ -175,8 +196,7 @@ def fetch_run_job(
         _require_answers(dimension.active_locations(dim), landed_f, landed_p)
         stats, _ = ingest_job(wh, landed_f, landed_p, source_tz=source_tz, model=model)
     except Exception as exc:
-        failed = opened.withColumns({"status": F.lit("error"), "message": F.lit(f"{type(exc).__name__}: {exc}"), "logged_at": F.lit(datetime.now(timezone.utc))})
-        wh.commit([("run_ledger", wh.stage("run_ledger", failed), "append", None)])
+        _close_as_error(wh, opened, exc)
         raise
     return stats
 
@@ -342,10 +362,12 @@ def store_quality_results(wh: Warehouse, results: DataFrame, enforce: bool = Tru
 
 
 def reset_job(wh: Warehouse, seed: DataFrame) -> DataFrame:
-    """Empty the data tables (schemas kept) and reseed the dimension."""
-    wh.empty(["weather_hourly_raw", "run_ledger", "test_results"] + MART_TABLES)
-    dim, _ = refresh_dimension_job(wh, seed)
-    return dim
+    """Empty the data tables (schemas kept) and reseed the dimension, all in one commit."""
+    emptied = ["weather_hourly_raw", "staging", "run_ledger", "test_results", *MART_TABLES]
+    tables = {name: wh.spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in emptied}
+    tables["dim_location"] = dimension.refresh_dimension(wh.read("dim_location"), seed)
+    wh.replace(tables, {"dim_location": ["location_id"]})
+    return wh.read("dim_location")
 
 
 # ---- whole pipeline -------------------------------------------------------------------------------
