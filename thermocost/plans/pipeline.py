@@ -27,6 +27,7 @@ from .. import schemas
 from ..schemas import STAGING, columns
 from ..session import scratch_path
 from ..sources import fetch, payloads
+from ..sources.run_tables import RunTable, run_ids
 from ..sources.tables import Inputs, table_path
 from .warehouse import TABLE_SCHEMAS, Warehouse
 
@@ -235,39 +236,21 @@ def backfill_prices_job(wh: Warehouse) -> DataFrame:
 # ---- marts -------------------------------------------------------------------------------
 
 
-def quarantined_rows(raw: DataFrame, fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Staging rows that cannot enter the marts, each with the first rule it breaks.
+def current_staging(wh: Warehouse) -> RunTable:
+    """The stored current staging table, brought up to date with the load log.
 
-    An unknown location or a NULL time is a property of the key, so those rows
-    are picked from the load log directly; priced keys without a temperature
-    are read from the written fact. Only the picked rows are merged in full
-    (with names and URLs), so this never reduces the whole log a second time.
+    It is partitioned by run. Only runs with rows logged since the last call are
+    reduced again, from the log, and overwritten; a job that dies meanwhile has not
+    moved the mark in the commit log, so the next one does the same runs anew.
     """
-    known = dim.select("location_id").distinct().withColumn("_known", F.lit(True))
-    by_key = (
-        raw.join(known, "location_id", "left")
-        .withColumn(
-            "rule",
-            F.when(F.col("_known").isNull(), F.lit("foreign_key_location")).when(
-                F.col("forecast_time").isNull(), F.lit("not_null:forecast_time")
-            ),
-        )
-        .where(F.col("rule").isNotNull())
-    )
-    key_rules = by_key.select("run_id", "location_id", "forecast_time", "rule").dropDuplicates(
-        ["run_id", "location_id", "forecast_time"]
-    )
-    keyed = staging.upsert_staging(by_key.drop("_known", "rule")).alias("s").join(
-        key_rules.alias("k"),
-        (F.col("s.run_id") == F.col("k.run_id"))
-        & (F.col("s.location_id") == F.col("k.location_id"))
-        & F.col("s.forecast_time").eqNullSafe(F.col("k.forecast_time")),
-    ).select(*[F.col(f"s.{c}") for c in columns(STAGING)], F.col("k.rule"))
-    no_temp = fact.where(F.col("temperature_c").isNull()).select("run_id", "location_id", "forecast_time")
-    unscored = staging.upsert_staging(
-        raw.join(no_temp, ["run_id", "location_id", "forecast_time"], "left_semi")
-    ).withColumn("rule", F.lit("not_null:temperature_c"))
-    return keyed.unionByName(unscored)
+    last, logged = wh.latest("staging"), wh.max_seq("weather_hourly_raw")
+    table = RunTable(wh.spark, last["path"] if last else wh.new_path("staging"), STAGING)
+    if last is None or last["max_seq"] < logged:
+        log_rows = wh.read("weather_hourly_raw")
+        touched = run_ids(log_rows if last is None else log_rows.where(F.col("load_seq") > last["max_seq"]))
+        table.replace(staging.upsert_staging(log_rows if last is None else log_rows.where(F.col("run_id").isin(touched))), touched)
+        wh.commit([("staging", table.path, "replace", logged)])
+    return table
 
 
 def _violations(df: DataFrame, key: list[str], not_null: list[str]) -> dict[str, int]:
@@ -287,20 +270,15 @@ def rebuild_marts_job(wh: Warehouse, seed: DataFrame, model: CostModel = DEFAULT
     validated while still invisible and switched together in one commit.
     """
     dim, _ = refresh_dimension_job(wh, seed)
-    raw = wh.read("weather_hourly_raw")
-    # Current staging without its text columns: the marts do not need them, and
-    # without them the reduction is a hash aggregation.
-    measured = staging.upsert_staging(raw).select(
-        "run_id", "location_id", "forecast_time", "temperature_c", "price_eur_mwh", "fetched_at"
-    )
+    current = current_staging(wh).read()
     spark = wh.spark
-    fact_path = wh.stage("fact_weather_forecast", marts.build_fact(measured, dim), ["run_id", "location_id"])
+    fact_path = wh.stage("fact_weather_forecast", marts.build_fact(current, dim), ["run_id", "location_id"])
     fact = spark.read.parquet(fact_path)
     hourly_path = wh.stage("hourly_weather_score", marts.hourly_weather_score(fact, dim, model), ["run_id", "location_id"])
     hourly = spark.read.parquet(hourly_path)
     daily_path = wh.stage("daily_weather_summary", marts.daily_from_hourly(hourly, model), ["run_id", "location_id"])
     daily = spark.read.parquet(daily_path)
-    quarantine_path = wh.stage("quarantine", quarantined_rows(raw, fact, dim))
+    quarantine_path = wh.stage("quarantine", staging.set_aside(current, dim))
     problems = {}
     key = ["run_id", "location_id", "forecast_time"]
     problems.update({f"fact {k}": v for k, v in _violations(fact, key, key + ["forecast_date"]).items()})
@@ -336,7 +314,7 @@ def quality_job(
     ``enforce`` and any check failed (after the results are stored).
     """
     run_id = runs.latest_run_id(runs.run_status(wh.read("run_ledger")))
-    latest_staging = staging.upsert_staging(_latest(wh.read("weather_hourly_raw"), run_id))
+    latest_staging = current_staging(wh).read([] if run_id is None else [run_id])
     results = quality.quality_suite(
         wh.read("dim_location"),
         latest_staging,
@@ -363,10 +341,12 @@ def store_quality_results(wh: Warehouse, results: DataFrame, enforce: bool = Tru
 
 def reset_job(wh: Warehouse, seed: DataFrame) -> DataFrame:
     """Empty the data tables (schemas kept) and reseed the dimension, all in one commit."""
-    emptied = ["weather_hourly_raw", "staging", "run_ledger", "test_results", *MART_TABLES]
+    emptied = ["weather_hourly_raw", "run_ledger", "test_results", *MART_TABLES]
     tables = {name: wh.spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in emptied}
     tables["dim_location"] = dimension.refresh_dimension(wh.read("dim_location"), seed)
-    wh.replace(tables, {"dim_location": ["location_id"]})
+    current = RunTable(wh.spark, wh.new_path("staging"), STAGING)
+    current.replace(wh.spark.createDataFrame([], STAGING), [])
+    wh.commit([*((name, wh.stage(name, rows), "replace", 0) for name, rows in tables.items()), ("staging", current.path, "replace", 0)])
     return wh.read("dim_location")
 
 
@@ -428,9 +408,7 @@ def new_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
 
 def upsert_staging(spark: SparkSession, root: str) -> DataFrame:
     """Write current staging, one row per run, location and hour of the load log, and return it."""
-    wh = Warehouse(spark, scratch_path(spark, "staging"))
-    wh.replace({"staging": staging.upsert_staging(Inputs(spark, root).weather_hourly_raw)}, {"staging": ["run_id", "location_id"]})
-    return wh.read("staging")
+    return current_staging(new_warehouse(spark, root, "staging")).read()
 
 
 def refresh_dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -86,6 +86,12 @@ STAGING = _schema(
     "longitude decimal(9,4), forecast_time timestamp_ntz, temperature_c decimal(6,2), "
     "price_eur_mwh decimal(10,2), fetched_at timestamp, source_url string"
 )
+# In the mergeable form, with the first and last load that a row comes from.
+PARTIAL_STAGING = T.StructType([*STAGING.fields, T.StructField("first_seq", T.LongType()), T.StructField("last_seq", T.LongType())])
+QUARANTINE = _schema(
+    "run_id string, location_id string, forecast_time timestamp_ntz, rule string, location_name string, "
+    "temperature_c decimal(6,2), price_eur_mwh decimal(10,2), fetched_at timestamp, source_url string"
+)
 RUN_STATUS = _schema(
     "run_id string, fetched_at timestamp, source_name string, forecast_days int, "
     "status string, message string"
