@@ -377,6 +377,12 @@ def monthly_cost_history(spark: SparkSession, root: str) -> DataFrame:
     return history.monthly_cost_history(ctx.staging(), ctx.run_status, ctx.dim)
 
 
+def heating_limit_costs(spark: SparkSession, root: str) -> DataFrame:
+    """What heating would have cost each location over all successful runs at other minimum temperatures."""
+    ctx = JobContext(spark, root)
+    return history.heating_limit_costs(ctx.staging(), ctx.run_status, ctx.dim)
+
+
 def cheapest_running_hours(spark: SparkSession, root: str) -> DataFrame:
     """The cheapest hours of each day for the running hours that it needs."""
     ctx = JobContext(spark, root)
