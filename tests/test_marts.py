@@ -143,3 +143,16 @@ def test_request_window_and_horizon(spark):
     assert (got["ok"]["window_end"] - got["ok"]["window_start"]).days == 2
     assert not got["zero"]["valid"] and got["zero"]["window_start"] is None
     assert not got["big"]["valid"]
+
+
+def test_equipment_schedule_joins_unbroken_hours(spark):
+    # The clock skips 03:00 on 29 March 2026. Outside, below 7 degrees needs heating, above 23 ventilation.
+    hours = [("2026-03-28 23:00", 5, 100), ("2026-03-29 00:00", 5, None), ("2026-03-29 01:00", 10, 1), ("2026-03-29 02:00", 5, -20), ("2026-03-29 04:00", 5, 30),
+             ("2026-03-29 06:00", 5, None), ("2026-03-29 07:00", 24, 50), ("2026-03-29 08:00", None, 50), ("2026-03-29 09:00", 24, 50)]
+    rows = [("r1", "a", *h) for h in hours] + [("r1", "unknown", "2026-03-29 00:00", 5, 1), ("r2", "a", "2026-03-29 00:00", 5, 1)]
+    found = marts.equipment_schedule(staging.upsert_staging(raw(spark, rows)), dim(spark, [("a", "A", True)])).collect()
+    periods = sorted((r["run_id"], r["first_hour"].strftime("%d %H"), r["last_hour"].strftime("%d %H"), r["action_needed"], r["hours"], r["priced_hours"], float(r["known_cost_eur"])) for r in found)
+    assert periods == [
+        ("r1", "28 23", "29 00", "heating", 2, 1, 0.5), ("r1", "29 02", "29 04", "heating", 2, 2, 0.05), ("r1", "29 06", "29 06", "heating", 1, 0, 0.0),
+        ("r1", "29 07", "29 07", "ventilation", 1, 1, 0.25), ("r1", "29 09", "29 09", "ventilation", 1, 1, 0.25), ("r2", "29 00", "29 00", "heating", 1, 1, 0.01),
+    ]

@@ -11,7 +11,7 @@ no join at all; the inner join also drops unknown locations, as the fact does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, RISK_HIGH, RISK_LOW, RISK_MODERATE, CostModel
@@ -90,6 +90,34 @@ def hourly_energy(hourly: DataFrame, model: CostModel = DEFAULT_MODEL) -> DataFr
     )
 
 
+def equipment_schedule(current: DataFrame, dim: DataFrame, model: CostModel = DEFAULT_MODEL) -> DataFrame:
+    """Running periods of heating or ventilation for every run and location, with what is known of their cost.
+
+    A period ends where the action changes or the next hour is missing; the hour
+    that the local clock skips in spring isn't missing. Hours without a price count
+    too. A run's horizon bounds the rows that are ordered together.
+    """
+    action = X.action_needed(X.inside_temperature(F.col("temperature_c"), model), model)
+    hours = current.where("forecast_time is not null and temperature_c is not null").join(dim.select("location_id").distinct(), "location_id", "left_semi")
+    hours = hours.select("run_id", "location_id", "forecast_time", "price_eur_mwh", action.alias("action_needed"))
+    place = Window.partitionBy("run_id", "location_id").orderBy("forecast_time")
+    before = F.lag("forecast_time").over(place)
+    hour = F.expr("interval 1 hour")
+    instant = X.local_to_instant(F.col("forecast_time"), model.forecast_tz)
+    follows = (F.col("forecast_time") - hour <= before) | (instant - hour <= X.local_to_instant(before, model.forecast_tz))
+    same = F.coalesce(follows & (F.lag("action_needed").over(place) == F.col("action_needed")), F.lit(False))
+    periods = hours.withColumn("_starts", (~same).cast("int")).withColumn("_period", F.sum("_starts").over(place))
+    cost = F.lit(model.energy_kwh) * X.price_per_kwh(F.col("price_eur_mwh"))
+    return periods.where(X.is_action(F.col("action_needed"))).groupBy("run_id", "location_id", "_period").agg(
+        F.min("forecast_time").alias("first_hour"),
+        F.max("forecast_time").alias("last_hour"),
+        F.first("action_needed").alias("action_needed"),
+        F.count("*").cast("int").alias("hours"),
+        F.count("price_eur_mwh").cast("int").alias("priced_hours"),
+        X.round_to(F.coalesce(F.sum(cost), F.lit(0)), 2, 10).alias("known_cost_eur"),
+    ).drop("_period")
+
+
 def risk_level(action_hours, model: CostModel = DEFAULT_MODEL):
     return (
         F.when(action_hours >= model.high_demand_hours, F.lit(RISK_HIGH))

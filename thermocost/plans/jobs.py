@@ -377,6 +377,12 @@ def monthly_cost_history(spark: SparkSession, root: str) -> DataFrame:
     return history.monthly_cost_history(ctx.staging(), ctx.run_status, ctx.dim)
 
 
+def equipment_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Running periods of heating and ventilation of every run and location."""
+    ctx = JobContext(spark, root)
+    return marts.equipment_schedule(ctx.staging(), ctx.dim)
+
+
 def heating_limit_costs(spark: SparkSession, root: str) -> DataFrame:
     """What heating would have cost each location over all successful runs at other minimum temperatures."""
     ctx = JobContext(spark, root)
