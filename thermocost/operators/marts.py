@@ -165,6 +165,12 @@ def daily_weather_summary(staging: DataFrame, dim: DataFrame, model: CostModel =
     return daily.join(location_names(dim), "location_id").select(*columns(DAILY))
 
 
+def scored_days(staging: DataFrame, dim: DataFrame) -> DataFrame:
+    """The keys of ``daily_weather_summary``, without its values: run_id, location_id, forecast_date."""
+    days = _fact_rows(staging).where(F.col("temperature_c").isNotNull()).select("run_id", "location_id", "forecast_date").distinct()
+    return days.join(dim.select("location_id"), "location_id").select("run_id", "location_id", "forecast_date")
+
+
 def daily_from_hourly(hourly: DataFrame, model: CostModel = DEFAULT_MODEL) -> DataFrame:
     """Daily summary of already scored hourly rows (name carried in the key)."""
     return summarise_days(

@@ -11,7 +11,7 @@ which is what the incremental and streaming jobs rely on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,30 +86,24 @@ NOT_NULL_COLUMNS = [
 def constraint_violations(raw: DataFrame, ledger: DataFrame, dim: DataFrame) -> DataFrame:
     """One row per staging rule with its violation count; any count > 0 blocks a write.
 
-    NOT NULL counts come from one aggregation pass, the key rule from a grouped
-    count (partially aggregated before its shuffle), and the two foreign keys
-    from anti joins against the distinct parent keys.
+    ``raw`` is read once. Its rows are counted by natural key, the keys by run and
+    location, and only those few rows look up their run and location.
     """
-    nulls = raw.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in NOT_NULL_COLUMNS]
-    )
-    stack = ", ".join(f"'not_null:{c}', `not_null:{c}`" for c in NOT_NULL_COLUMNS)
-    null_rows = nulls.selectExpr(f"stack({len(NOT_NULL_COLUMNS)}, {stack}) as (rule, violations)")
-    dup_keys = raw.groupBy(*KEY).count().where(F.col("count") > 1)
-    # Parent keys are broadcast only when counted below the bound; otherwise the
-    # anti joins shuffle and adaptive execution splits a hot location's rows.
-    runs = ledger.select("run_id").distinct()
-    locations = dim.select("location_id").distinct()
-    fk_run = raw.join(runs, "run_id", "left_anti")
-    fk_loc = raw.join(locations, "location_id", "left_anti")
-    counted = [
-        df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
-        for rule, df in [("primary_key", dup_keys), ("foreign_key_run", fk_run), ("foreign_key_location", fk_loc)]
-    ]
-    out = null_rows
-    for df in counted:
-        out = out.unionByName(df)
-    return out.select("rule", F.col("violations").cast("bigint"))
+    other = [c for c in NOT_NULL_COLUMNS if c not in KEY]
+    keys = raw.groupBy(*KEY).agg(F.count("*").alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in other])
+    nulls = [F.sum(c).alias(c) for c in other] + [F.sum(F.when(F.col("forecast_time").isNull(), F.col("rows"))).alias("forecast_time")]
+    pairs = keys.groupBy("run_id", "location_id").agg(F.sum("rows").alias("rows"), F.count_if(F.col("rows") > 1).alias("primary_key"), *nulls)
+    known_runs = ledger.select("run_id").distinct().withColumn("_run", F.lit(True))
+    known_locations = dim.select("location_id").distinct().withColumn("_location", F.lit(True))
+    found = pairs.join(known_runs, "run_id", "left").join(known_locations, "location_id", "left")
+
+    def rows_without(column: str) -> Column:
+        return F.sum(F.when(F.col(column).isNull(), F.col("rows")))
+
+    counts = {f"not_null:{c}": rows_without(c) if c in ("run_id", "location_id") else F.sum(c) for c in NOT_NULL_COLUMNS}
+    counts |= {"primary_key": F.sum("primary_key"), "foreign_key_run": rows_without("_run"), "foreign_key_location": rows_without("_location")}
+    rules = F.array(*[F.struct(F.lit(rule).alias("rule"), F.coalesce(n, F.lit(0)).cast("bigint").alias("violations")) for rule, n in counts.items()])
+    return found.agg(rules.alias("rules")).select(F.inline("rules"))
 
 
 def set_aside(current: DataFrame, dim: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, CostModel
 from ..operators import marts, runs, staging
+from ..schemas import STAGING
+from ..session import scratch_path
 from ..sources.tables import Inputs
 
 
@@ -24,6 +26,7 @@ class JobContext:
         self.model = model
         self.inputs = Inputs(spark, root)
         self._dim = dim
+        self._kept: DataFrame | None = None
 
     # ---- tables -------------------------------------------------------------
 
@@ -55,8 +58,15 @@ class JobContext:
             return raw.where(F.lit(False))
         return raw.where(F.col("run_id") == F.lit(rid))
 
+    def keep_latest(self) -> "JobContext":
+        """Write the latest run's staging rows once, for jobs that read them several times."""
+        path = scratch_path(self.spark, "latest-run")
+        self.latest_staging().write.parquet(path)
+        self._kept = self.spark.read.schema(STAGING).parquet(path)
+        return self
+
     def latest_staging(self) -> DataFrame:
-        return staging.upsert_staging(self._latest_raw())
+        return self._kept if self._kept is not None else staging.upsert_staging(self._latest_raw())
 
     def latest_fact(self) -> DataFrame:
         return marts.build_fact(self.latest_staging(), self.dim)

@@ -92,7 +92,7 @@ def mart_row_counts(spark: SparkSession, root: str) -> DataFrame:
     ctx = JobContext(spark, root)
     rid = ctx.latest_run_id
     in_latest = (F.col("run_id") == F.lit(rid)) if rid is not None else F.lit(False)
-    return marts.daily_weather_summary(ctx.staging(), ctx.dim).agg(
+    return marts.scored_days(ctx.staging(), ctx.dim).agg(
         F.count(F.lit(1)).cast("bigint").alias("daily_rows"),
         F.count_if(in_latest).cast("bigint").alias("latest_daily_rows"),
     )
@@ -102,7 +102,7 @@ def mart_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _suite(spark: SparkSession, root: str, as_of: str) -> DataFrame:
-    ctx = JobContext(spark, root)
+    ctx = JobContext(spark, root).keep_latest()
     return quality.quality_suite(
         ctx.dim, ctx.latest_staging(), ctx.latest_fact(), ctx.latest_hourly(), ctx.latest_daily(), as_of
     )

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, DEFAULT_MODEL, CostModel
@@ -83,15 +83,14 @@ def ingest_job(
         stamp = logged_at or datetime.now(timezone.utc)
         stats_path = scratch_path(wh.spark, "ingest-stats")
         plan.stats.write.parquet(stats_path)
-        stats = wh.spark.read.parquet(stats_path)
-        ledger_path = wh.stage("run_ledger", plan.ledger_rows(stamp, stats))
+        ledger_path = wh.stage("run_ledger", plan.ledger_rows(stamp))
     finally:
         plan.release()
     wh.commit([
         ("weather_hourly_raw", rows_path, "append", top if top is not None else base),
         ("run_ledger", ledger_path, "append", None),
     ])
-    return stats, rows_path
+    return wh.spark.read.parquet(stats_path), rows_path
 
 
 def live_ingest_job(
@@ -253,40 +252,48 @@ def current_staging(wh: Warehouse) -> RunTable:
     return table
 
 
-def _violations(df: DataFrame, key: list[str], not_null: list[str]) -> dict[str, int]:
-    """Key duplicates and NULLs of a staged table, in two aggregations."""
-    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null]).first().asDict()
-    dups = df.groupBy(*key).count().where(F.col("count") > 1).count()
-    out = {f"not_null:{c}": v for c, v in nulls.items() if v}
-    if dups:
-        out["primary_key"] = dups
-    return out
+def _stage_mart(wh: Warehouse, table: str, rows: DataFrame, not_null: list[str], **counts: Column) -> tuple[str, dict[str, int]]:
+    """Write a mart, not yet visible; returns its path and its numbers of rows and of NULLs by column."""
+    observed = Observation()
+    nulls = {c: F.count_if(F.col(c).isNull()) for c in not_null}
+    path = wh.stage(table, rows, ["run_id", "location_id"], observed, {"rows": F.count("*"), **nulls, **counts})
+    return path, observed.get
 
 
 def rebuild_marts_job(wh: Warehouse, seed: DataFrame, model: CostModel = DEFAULT_MODEL) -> DataFrame:
     """Reseed the dimension, then rebuild fact, hourly and daily for every staged run.
 
     The three tables (and the quarantine of rows that cannot enter them) are
-    validated while still invisible and switched together in one commit.
+    validated while still invisible and switched together in one commit. NULLs are
+    counted as the rows are written. Keys are checked in the fact alone: hourly
+    has one row for each fact row with a temperature, which its row count shows,
+    and the days are groups of those.
     """
     dim, _ = refresh_dimension_job(wh, seed)
     current = current_staging(wh).read()
     spark = wh.spark
-    fact_path = wh.stage("fact_weather_forecast", marts.build_fact(current, dim), ["run_id", "location_id"])
+    key = ["run_id", "location_id", "forecast_time"]
+    fact_path, in_fact = _stage_mart(
+        wh, "fact_weather_forecast", marts.build_fact(current, dim), [*key, "forecast_date"], with_temperature=F.count("temperature_c")
+    )
     fact = spark.read.parquet(fact_path)
-    hourly_path = wh.stage("hourly_weather_score", marts.hourly_weather_score(fact, dim, model), ["run_id", "location_id"])
+    hourly_path, in_hourly = _stage_mart(
+        wh, "hourly_weather_score", marts.hourly_weather_score(fact, dim, model), [*key, "temperature_c", "estimated_inside_temp_c"]
+    )
     hourly = spark.read.parquet(hourly_path)
-    daily_path = wh.stage("daily_weather_summary", marts.daily_from_hourly(hourly, model), ["run_id", "location_id"])
-    daily = spark.read.parquet(daily_path)
+    daily_path, in_daily = _stage_mart(wh, "daily_weather_summary", marts.daily_from_hourly(hourly, model), ["run_id", "location_id", "forecast_date"])
     quarantine_path = wh.stage("quarantine", staging.set_aside(current, dim))
-    problems = {}
-    key = ["run_id", "location_id", "forecast_time"]
-    problems.update({f"fact {k}": v for k, v in _violations(fact, key, key + ["forecast_date"]).items()})
-    problems.update(
-        {f"hourly {k}": v for k, v in _violations(hourly, key, key + ["temperature_c", "estimated_inside_temp_c"]).items()}
-    )
-    dkey = ["run_id", "location_id", "forecast_date"]
-    problems.update({f"daily {k}": v for k, v in _violations(daily, dkey, dkey).items()})
+    problems = {
+        f"{mart} not_null:{column}": n
+        for mart, counts in (("fact", in_fact), ("hourly", in_hourly), ("daily", in_daily))
+        for column, n in counts.items()
+        if n and column not in ("rows", "with_temperature")
+    }
+    repeated = fact.groupBy(*key).count().where("count > 1").count()
+    if repeated:
+        problems["fact primary_key"] = repeated
+    if in_hourly["rows"] != in_fact["with_temperature"]:
+        problems["hourly rows off"] = in_hourly["rows"] - in_fact["with_temperature"]
     if problems:
         raise ConstraintViolation(f"marts not replaced: {problems}")
     wh.commit([
@@ -470,7 +477,7 @@ def quality_suite(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     """
     from .context import JobContext
 
-    ctx = JobContext(spark, root)
+    ctx = JobContext(spark, root).keep_latest()
     results = quality.quality_suite(
         ctx.dim, ctx.latest_staging(), ctx.latest_fact(), ctx.latest_hourly(), ctx.latest_daily(), as_of
     )
@@ -512,7 +519,7 @@ class DashboardSnapshot:
 def load_dashboard(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DashboardSnapshot:
     from .context import JobContext
 
-    ctx = JobContext(spark, root)
+    ctx = JobContext(spark, root).keep_latest()
     rid = ctx.latest_run_id
     run = _latest(ctx.run_status, rid)
     checks = quality.quality_suite(
