@@ -99,3 +99,41 @@ def test_whole_names_are_replaced(spark):
     assert not re.search("Donald|Meyer|Schulz|Anna|Maria|Schmidt|Brien|Berg|Weber", " ".join(new))
     assert re.fullmatch(r"Mr \w+'s car", new[0]) and re.fullmatch(r"Frau \w+-\w+ kam", new[1])
     assert new[2].split()[3] == new[3].split()[1] and new[4].split()[2] == new[5].split()[-1]
+
+
+# Made-up persons, addresses and document numbers: what must go, and the text around it.
+PERSONAL = [
+    ("{} lives at the harbour.", "Anna Schmidt"),
+    ("Then {} called.", "José de la Cruz"),
+    ("Gestern kam {} an.", "Hans-Peter Müller"),
+    ("Server {} is down.", "2001:db8:85a3::8a2e:370:7334"),
+    ("Server {} is down.", "fe80:0:0:0:202:b3ff:fe1e:8329"),
+    ("Server {} is down.", "10.20.30.40"),
+    ("Her passport number {} expired.", "X1234567"),
+    ("Reisepass C01X00T47 und DNI {} liegen bei.", "12345678Z"),
+    ("We met {} there.", "Don Juan García"),
+]
+IMPERSONAL = [
+    "Thank you, Mr President, for Don Quixote.",
+    "Update to version 1.2.3.4 or v1.2.3.4 now.",
+    "Call std::move at 12:30:45, ratio 1:2:3, or abc::def.",
+    "Anna called Peter about the General Public License.",
+    "A passport costs 40 euros, 300.400.500.600 is no address.",
+]
+
+
+def test_personal_data_is_found_and_nothing_else(spark):
+    texts = [around.format(entity) for around, entity in PERSONAL] + IMPERSONAL
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r["text"] for r in sorted(surrogates.replace_personal_data(docs, "key").collect(), key=lambda r: r["doc_id"])]
+    for (around, entity), text in zip(PERSONAL, new):
+        start, end = around.split("{}")
+        assert text.endswith(end) and not set(re.split("[ :-]+", entity)) & set(re.split("[ :.-]+", text)) - {"", "de", "la", "Don", "0"}, text
+        assert len(text) == len(around.format(entity)) or "10.20" in entity
+    assert new[len(PERSONAL):] == IMPERSONAL
+
+
+def test_names_agree_with_and_without_title(spark):
+    docs = spark.createDataFrame([(0, "Mrs Anna Schmidt left."), (1, "Anna Schmidt left.")], "doc_id long, text string")
+    titled, plain = (r["text"] for r in sorted(surrogates.replace_personal_data(docs, "key").collect(), key=lambda r: r["doc_id"]))
+    assert titled == f"Mrs {plain}" and plain.split()[0].endswith("a")

@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates that keep their type, script and format.
 
 Found are e-mail addresses, telephone and card numbers, social security numbers,
-IPv4 addresses, hexadecimal secrets and names after a title. A keyed hash of the
+IPv4 and IPv6 addresses, hexadecimal secrets, passport and identity card numbers after
+such a word, and names after a title or with a common given name. A keyed hash of the
 entity chooses the new characters, so one entity has one surrogate everywhere,
 whatever its case and separators. Each part of a name is an entity, so a surname
 has one surrogate with and without given names. Entities whose surrogates coincide, with each
@@ -11,6 +12,8 @@ short names do not run out of surrogates.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,19 +22,44 @@ from ..session import scratch_path
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Don")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Doña")
 _TITLE = "(?:" + "|".join(sorted(MALE + FEMALE, key=len, reverse=True)) + r")\.? (?:(?:Dr|Prof)\.? )*"
+# What follows a title without being a person's name: offices and characters of fiction.
+OFFICES = ("President", "Speaker", "Chairman", "Chairwoman", "Minister", "Präsident", "Präsidentin", "Ministerin", "Presidente", "Presidenta", "Ministro", "Ministra", "Président", "Présidente", "Ministre")
+CHARACTERS = ("Quixote", "Quijote", "Juan", "Giovanni")
+_NOBODY = "(?!(?:" + "|".join(OFFICES + CHARACTERS) + r")(?!\p{L}| \p{Lu}))"
+# Common given names in English, German, French and Spanish that aren't words of these languages.
+WOMEN = (
+    "Alice", "Amelie", "Ana", "Andrea", "Anna", "Anne", "Barbara", "Brigitte", "Carmen", "Caroline", "Catherine", "Charlotte", "Christine", "Claudia", "Elena", "Elizabeth",
+    "Emily", "Emma", "Eva", "Hannah", "Heike", "Helen", "Isabel", "Isabelle", "Jennifer", "Jessica", "Julia", "Julie", "Karen", "Katharina", "Laura", "Linda", "Lisa", "Lucía",
+    "Margaret", "María", "Maria", "Marie", "Mary", "Monika", "Nathalie", "Nicole", "Olivia", "Patricia", "Petra", "Rachel", "Rebecca", "Sabine", "Sandra", "Sarah", "Stefanie",
+    "Susan", "Teresa", "Ursula",
+)
+MEN = (
+    "Alejandro", "Alexander", "Andreas", "Andrew", "Anthony", "Antoine", "Antonio", "Benjamin", "Carlos", "Charles", "Daniel", "David", "Diego", "Edward", "Fernando", "Francisco",
+    "François", "George", "Guillaume", "Hans", "Henry", "Jacques", "James", "Javier", "Jean", "John", "Jonathan", "Jorge", "José", "Joseph", "Juan", "Jürgen", "Kevin", "Klaus",
+    "Louis", "Luis", "Manuel", "Markus", "Martin", "Matthias", "Michael", "Michel", "Miguel", "Nicolas", "Pablo", "Paul", "Pedro", "Peter", "Philippe", "Pierre", "Richard",
+    "Robert", "Sebastian", "Stefan", "Stephen", "Thomas", "Uwe", "William", "Wolfgang",
+)
 _WORD = r"\p{L}\p{N}"
 EMAIL = rf"(?<![{_WORD}._%+-])[{_WORD}._%+-]++@[{_WORD}-]+(?:\.[{_WORD}-]+)+"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
-ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
+ADDRESS = rf"(?<![0-9.v])(?=[0-9])(?<!(?i:version|release|build) )(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])"
+_GROUP = "[0-9A-Fa-f]{1,4}"
+# Eight groups, or fewer around a double colon with at least one digit.
+LONG_ADDRESS = rf"(?<![{_WORD}:])(?={_GROUP}:)(?:(?:{_GROUP}:){{7}}{_GROUP}|(?=[A-Fa-f:]*[0-9])(?:{_GROUP}:){{1,6}}(?::{_GROUP}){{1,6}})(?![{_WORD}:])"
 CARD = r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])"
 PHONE = r"\+[0-9]{1,3}(?: [0-9]{1,2}){5}(?![0-9])|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2}(?![0-9])|(?<![0-9+(-])(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9-])"
 SECURITY = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+_PAPERS = r"(?:[Pp]assport|[Pp]ass|[Aa]usweis|[Pp]asseport|[Pp]asaporte|DNI|ID card|[Ii]dentity card)(?:nummer| [Nn]umber| [Nn]o\.?| [Nn]r\.?| n°| núm\.?)?:? "
+DOCUMENT = rf"(?<![{_WORD}])(?=[A-Z0-9]{{7}})(?<={_PAPERS})(?=[A-Z]*[0-9])[A-Z0-9]{{7,10}}(?![{_WORD}])"
 # A name's parts: capitalized words with apostrophes and hyphens, or initials, after any particles.
 _PARTICLES = "(?:(?:von|vom|van|zu|zur|zum|den|der|de|da|das|do|dos|del|della|di|du|la|las|le|los|ten|ter|bin|ibn|al|el|y) )*"
 _PART = rf"{_PARTICLES}(?!{_TITLE})(?:[dl]['’]|[ae]l-)?\p{{Lu}}[\p{{L}}\p{{M}}]*(?:['’](?:\p{{Lu}}\p{{L}}*|\p{{L}}{{3,}})|-[\p{{L}}\p{{M}}]+|(?<=[ .-]\p{{Lu}})\.)*"
-NAME = rf"(?<!\p{{L}}){_TITLE}{_PART}(?:(?: |(?<=\.)-?){_PART})*"
-ENTITY = "|".join((EMAIL, SECRET, ADDRESS, CARD, PHONE, SECURITY, NAME))
-HINT = rf"[0-9@]|{_TITLE}"
+NAME = rf"(?<!\p{{L}}){_TITLE}{_NOBODY}{_PART}(?:(?: |(?<=\.)-?){_PART})*"
+_GIVEN = "(?:" + "|".join(WOMEN + MEN) + r")(?:-\p{Lu}\p{L}+)?(?= )"
+FULL_NAME = rf"(?<![\p{{L}}\p{{M}}-])(?=\p{{Lu}}){_GIVEN}(?: {_PART})+"
+ENTITY = "|".join((EMAIL, SECRET, ADDRESS, LONG_ADDRESS, DOCUMENT, CARD, PHONE, SECURITY, NAME, FULL_NAME))
+HINT = rf"[0-9@]|{_TITLE}|(?=\p{{Lu}}){_GIVEN}"
 # Marks before the parts of a name: given name of a woman or man, any other part, and what stays as it is.
 WOMAN, MAN, OTHER, KEPT = "♀♂~="
 # Letters by script: small ones, vowels first where names need them.
@@ -42,19 +70,21 @@ ATTEMPTS_BY_LENGTH = 3  # before surrogates get one more letter or digit
 
 def _kind(value: Column) -> Column:
     kinds = F.when(value.contains("@"), "email").when(value.rlike(f"^[{WOMAN}{MAN}{OTHER}]"), "name").when(value.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), "address")
-    return kinds.when(value.rlike("^[0-9A-Fa-f]{32,64}$"), "secret").otherwise("number")
+    return kinds.when(value.rlike("^(?:[0-9A-Fa-f]{32,64}|[0-9A-Fa-f]+:[0-9A-Fa-f:]+)$"), "secret").otherwise("number")
 
 
 def _parts(value: Column) -> Column:
     """The entities in a mention: the marked parts of a name, else the mention itself."""
     words = F.split(F.regexp_replace(value, rf"^{_TITLE}", ""), " ")
-    given = F.when(value.rlike("^(?:" + "|".join(FEMALE) + r")\.? "), WOMAN).otherwise(MAN)
+    titled = value.rlike(rf"^{_TITLE}")
+    woman = F.when(titled, value.rlike("^(?:" + "|".join(FEMALE) + r")\.? ")).otherwise(value.rlike("^(?:" + "|".join(WOMEN) + ")[ -]"))
+    given = F.when(woman, WOMAN).otherwise(MAN)
 
     def marked(word: Column, place: Column) -> Column:
         mark = F.when(word.rlike(r"^\p{Ll}+$"), KEPT).when((place == 0) & (F.size(words) > 1), given).otherwise(OTHER)
         return F.concat(mark, word)
 
-    return F.when(value.rlike(rf"^{_TITLE}"), F.transform(words, marked)).otherwise(F.array(value))
+    return F.when(titled | value.rlike(rf"^{_GIVEN}"), F.transform(words, marked)).otherwise(F.array(value))
 
 
 def _entities(mentions: Column) -> Column:
@@ -148,6 +178,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("text", F.when(F.size("_found") > 0, joined).otherwise(text)).select(*columns, F.size("_found").alias("n_entities"))
 
 
-def documents_without_personal_data(spark: SparkSession, root: str, key: str = "documents") -> DataFrame:
-    """The ``documents`` table under ``root`` with surrogates: doc_id, text, n_entities."""
-    return replace_personal_data(spark.read.parquet(f"{root.rstrip('/')}/documents.parquet").select("doc_id", "text"), key)
+def documents_without_personal_data(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """The ``documents`` table under ``root`` with surrogates: doc_id, text, n_entities.
+
+    Without a ``key`` a new one is drawn and forgotten, so nobody can repeat the replacement.
+    """
+    docs = spark.read.parquet(f"{root.rstrip('/')}/documents.parquet").select("doc_id", "text")
+    return replace_personal_data(docs, token_hex(32) if key is None else key)
