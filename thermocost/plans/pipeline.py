@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, DEFAULT_MODEL, CostModel
-from ..operators import dimension, history, ingest, marts, quality, reports, runs, staging
+from ..operators import alerts, dimension, history, ingest, marts, quality, reports, runs, staging
 from .. import schemas
 from ..schemas import STAGING, columns
 from ..session import scratch_path
@@ -232,6 +232,32 @@ def backfill_prices_job(wh: Warehouse) -> DataFrame:
     return found.select("run_id", "location_id", "forecast_time", "price_eur_mwh", "price_run_id")
 
 
+def repair_price_shift_job(wh: Warehouse) -> DataFrame:
+    """Write every scored hour's corrected price beside its stored one; returns what each day's costs become."""
+    corrected = history.corrected_prices(current_staging(wh).read(), wh.read("dim_location"))
+    wh.replace({"corrected_prices": corrected})
+    return history.repaired_costs(wh.read("corrected_prices"))
+
+
+# ---- alerts ------------------------------------------------------------------------------
+
+
+def energy_alerts_job(wh: Warehouse, price_limit: float = alerts.PRICE_LIMIT) -> DataFrame:
+    """Append alerts that are not in the alert log yet; returns the new ones.
+
+    Only runs that succeeded since the last call are judged, and only their rows read.
+    """
+    status = runs.run_status(wh.read("run_ledger")).where("status = 'success'")
+    judged = wh.read("alerted_runs")
+    new_runs = run_ids(status.join(judged, "run_id", "left_anti"))
+    forecasts = current_staging(wh).read(None if wh.latest("alerted_runs") is None else new_runs)
+    found = alerts.energy_alerts(forecasts, status, wh.read("dim_location"), price_limit)
+    path = wh.stage("energy_alerts", found.join(wh.read("energy_alerts"), alerts.KEY, "left_anti"))
+    now_judged = wh.stage("alerted_runs", wh.spark.createDataFrame([(r,) for r in new_runs], "run_id string"))
+    wh.commit([("energy_alerts", path, "append", None), ("alerted_runs", now_judged, "append", None)])
+    return wh.spark.read.schema(schemas.ENERGY_ALERTS).parquet(path)
+
+
 # ---- marts -------------------------------------------------------------------------------
 
 
@@ -450,6 +476,16 @@ def backfill_prices(spark: SparkSession, root: str) -> DataFrame:
     return backfill_prices_job(new_warehouse(spark, root, "backfill-prices"))
 
 
+def repair_price_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Correct prices that were attached with local times read as UTC; the costs of each day before and after."""
+    return repair_price_shift_job(new_warehouse(spark, root, "price-shift"))
+
+
+def energy_alerts(spark: SparkSession, root: str, price_limit_eur_mwh: float = alerts.PRICE_LIMIT) -> DataFrame:
+    """Alerts about forecast days with a high energy need or high prices in hours that need energy."""
+    return energy_alerts_job(new_warehouse(spark, root, "alerts"), price_limit_eur_mwh)
+
+
 def live_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Take each open run through the live job from its landed responses; one row per run with its outcome."""
     t = Inputs(spark, root)

@@ -114,6 +114,14 @@ DAILY = _schema(
     "avg_price_cost_eur decimal(10,2), estimated_savings_eur decimal(10,2), "
     "weather_risk_level string"
 )
+ENERGY_ALERTS = _schema(
+    "location_id string, forecast_date date, alert string, location_name string, run_id string, "
+    "alerted_at timestamp, hours int"
+)
+CORRECTED_PRICES = _schema(
+    "run_id string, location_id string, forecast_date date, forecast_time timestamp_ntz, "
+    "action_needed string, price_eur_mwh decimal(10,2), corrected_price_eur_mwh decimal(10,2)"
+)
 TEST_RESULTS = _schema(
     "test_run_at timestamp, test_name string, status string, failed_rows int, message string"
 )
