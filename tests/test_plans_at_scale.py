@@ -41,6 +41,16 @@ def test_rows_of_one_hour_are_priced_in_many_tasks(spark, no_broadcast):
     assert priced.select(F.spark_partition_id()).distinct().count() >= 6
 
 
+def _price(spark):
+    return spark.sql("select 'one run' run_id, timestamp'2026-06-01 05:00:00' price_time, cast(7 as decimal(10,2)) price_eur_mwh")
+
+
+def test_copies_of_prices_are_not_broadcast(spark):
+    priced = ingest.attach_prices(_hours(spark, 5), _price(spark))
+    assert "Broadcast" not in priced._jdf.queryExecution().executedPlan().toString()
+    assert priced.where("price_eur_mwh = 7").count() == 5
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_spread_join_equals_join(spark, no_broadcast, how):
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), ("a", None)], "k string, n int")
