@@ -9,7 +9,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from thermocost.functions.joins import spread_join
-from thermocost.operators import ingest, marts
+from thermocost.operators import ingest, marts, staging
 from thermocost.plans import jobs, pipeline
 from thermocost.plans.context import JobContext
 from thermocost.plans.warehouse import Warehouse
@@ -61,6 +61,13 @@ def test_spread_join_equals_join(spark, no_broadcast, how):
     assert sort(spread_join(rows, few, ["k"], ["n"], how)) == sort(rows.join(few, "k", how))
 
 
+def test_staging_is_shuffled_once_for_all_that_follows(spark, no_broadcast):
+    current = staging.upsert_staging(raw(spark, day("r", "a", [(1, 2), (3, 4)])))
+    places = F.broadcast(dim(spark, [("a", "A", True)]))
+    for df in (marts.daily_weather_summary(current, places), marts.equipment_schedule(current, places)):
+        assert df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(run_id") == 1
+
+
 def _scans_with(df, table, column):
     """Scans of ``table`` in the plan that read ``column``."""
     leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()

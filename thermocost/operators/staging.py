@@ -2,9 +2,10 @@
 
 The log may reload a key (a later ``load_seq`` with other values or NULLs) and
 may deliver a row twice. Measured values come from the latest load, even when
-NULL; the name and coordinates from the first. The reduction is a single hash
-aggregation on the natural key with map-side partial aggregation, so repeated
-deliveries collapse before the shuffle. It is associative: reducing partial
+NULL; the name and coordinates from the first. The rows of a run and location are
+brought together first and then aggregated on the natural key. Neighbours in the
+log stay neighbours in the shuffle, where they compress well, and what follows by
+run and location needs no shuffle of its own. The reduction is associative: reducing partial
 results again (``first_seq``/``last_seq`` carried along) gives the same rows,
 which is what the incremental and streaming jobs rely on.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from ..schemas import STAGING, WEATHER_HOURLY_RAW, columns
 
 KEY = ["run_id", "location_id", "forecast_time"]
+PLACE = ["run_id", "location_id"]
 MEASURED = ["temperature_c", "price_eur_mwh", "fetched_at", "source_url"]
 DESCRIPTIVE = ["location_name", "latitude", "longitude"]
 
@@ -51,9 +53,13 @@ def merge_partials(
     ).select(*[c for c in columns(STAGING) if c in KEY or c in descriptive or c in measured], "first_seq", "last_seq")
 
 
-def upsert_staging(raw: DataFrame) -> DataFrame:
-    """Current staging rows from the load log (one per natural key)."""
-    return merge_partials(as_partial(raw)).select(*columns(STAGING))
+def upsert_staging(raw: DataFrame, together: list[str] = PLACE) -> DataFrame:
+    """Current staging rows from the load log (one per natural key).
+
+    Rows that agree in ``together``, a part of the key, end up in one task; a
+    caller who joins by run next may name the run alone.
+    """
+    return merge_partials(as_partial(raw.repartition(*together))).select(*columns(STAGING))
 
 
 def conform_schema(df: DataFrame, schema: T.StructType = WEATHER_HOURLY_RAW) -> DataFrame:
@@ -90,7 +96,8 @@ def constraint_violations(raw: DataFrame, ledger: DataFrame, dim: DataFrame) ->
     location, and only those few rows look up their run and location.
     """
     other = [c for c in NOT_NULL_COLUMNS if c not in KEY]
-    keys = raw.groupBy(*KEY).agg(F.count("*").alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in other])
+    missing = raw.select(*KEY, *[F.col(c).isNull().alias(c) for c in other]).repartition(*PLACE)
+    keys = missing.groupBy(*KEY).agg(F.count("*").alias("rows"), *[F.count_if(c).alias(c) for c in other])
     nulls = [F.sum(c).alias(c) for c in other] + [F.sum(F.when(F.col("forecast_time").isNull(), F.col("rows"))).alias("forecast_time")]
     pairs = keys.groupBy("run_id", "location_id").agg(F.sum("rows").alias("rows"), F.count_if(F.col("rows") > 1).alias("primary_key"), *nulls)
     known_runs = ledger.select("run_id").distinct().withColumn("_run", F.lit(True))

@@ -38,8 +38,8 @@ class JobContext:
         raw = self.inputs.weather_hourly_raw
         return raw if run_id is None else raw.where(F.col("run_id") == F.lit(run_id))
 
-    def staging(self, run_id: str | None = None) -> DataFrame:
-        return staging.upsert_staging(self.raw(run_id))
+    def staging(self, run_id: str | None = None, together: list[str] = staging.PLACE) -> DataFrame:
+        return staging.upsert_staging(self.raw(run_id), together)
 
     @cached_property
     def run_status(self) -> DataFrame:

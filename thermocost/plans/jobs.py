@@ -374,7 +374,7 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
 def monthly_cost_history(spark: SparkSession, root: str) -> DataFrame:
     """What running cost by location and month over all successful runs, each hour counted once."""
     ctx = JobContext(spark, root)
-    return history.monthly_cost_history(ctx.staging(), ctx.run_status, ctx.dim)
+    return history.monthly_cost_history(ctx.staging(together=["run_id"]), ctx.run_status, ctx.dim)
 
 
 def equipment_schedule(spark: SparkSession, root: str) -> DataFrame:
@@ -386,7 +386,7 @@ def equipment_schedule(spark: SparkSession, root: str) -> DataFrame:
 def heating_limit_costs(spark: SparkSession, root: str) -> DataFrame:
     """What heating would have cost each location over all successful runs at other minimum temperatures."""
     ctx = JobContext(spark, root)
-    return history.heating_limit_costs(ctx.staging(), ctx.run_status, ctx.dim)
+    return history.heating_limit_costs(ctx.staging(together=["run_id"]), ctx.run_status, ctx.dim)
 
 
 def cheapest_running_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -398,4 +398,4 @@ def cheapest_running_hours(spark: SparkSession, root: str) -> DataFrame:
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Errors of earlier temperature forecasts by location and days ahead."""
     ctx = JobContext(spark, root)
-    return history.forecast_accuracy(ctx.staging(), ctx.run_status)
+    return history.forecast_accuracy(ctx.staging(together=["run_id"]), ctx.run_status)
