@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -139,6 +141,18 @@ def test_forecast_fetch_retries_then_succeeds(spark):
     assert "forecast_days=2" in final[0]["source_url"]
 
 
+def test_requests_of_one_task_wait_together(spark):
+    both = threading.Barrier(2, timeout=20)
+
+    def transport(url, timeout):
+        both.wait()
+        return 200, url, "{}"
+
+    urls = pd.DataFrame({"key": ["a", "b"], "url": ["https://example.test/a", "https://example.test/b"]})
+    (out,) = fetch._fetcher(transport, fetch.PRICE_POLICY)(iter([urls]))
+    assert list(out["key"]) == ["a", "b"] and list(out["http_status"]) == [200, 200]
+
+
 def test_price_fetch_fails_at_once(spark):
     windows = spark.createDataFrame(
         [Row(run_id="r", window_start=None, window_end=None)], "run_id string, window_start timestamp, window_end timestamp"

@@ -2,7 +2,7 @@
 
 Requests are built from a DataFrame (active locations, or run request windows)
 and sent from ``mapInPandas`` tasks, one row in, one landed response out, so
-fetches run in parallel across partitions. The transport is a plain callable
+fetches run in parallel across partitions and, as they mostly wait, within each. The transport is a plain callable
 ``(url, timeout) -> (status, final_url, body)`` that may raise; tests inject a
 fake one. Forecasts are retried (three attempts, 2 s then 4 s apart), prices
 get one attempt. Responses are returned as rows ready to land; nothing here
@@ -17,6 +17,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
@@ -48,6 +49,8 @@ class FetchPolicy:
     # Seconds to wait after failed attempt 1, 2, ... (none after the last).
     backoff: tuple[float, ...] = (2.0, 4.0)
     timeout: float = 30.0
+    # Requests that a task has under way at once.
+    at_once: int = 32
 
 
 FORECAST_POLICY = FetchPolicy()
@@ -83,12 +86,11 @@ def _fetch_one(url: str, transport: Transport, policy: FetchPolicy, sleep=time.s
 
 def _fetcher(transport: Transport, policy: FetchPolicy) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for key, url in zip(batch["key"], batch["url"]):
-                for attempt, status, final_url, body, error in _fetch_one(url, transport, policy):
-                    rows.append((key, attempt, status, final_url, body, error))
-            yield pd.DataFrame(rows, columns=["key", "attempt", "http_status", "source_url", "payload", "error"])
+        with ThreadPoolExecutor(policy.at_once) as pool:
+            for batch in batches:
+                answers = pool.map(lambda url: _fetch_one(url, transport, policy), batch["url"])
+                rows = [(key, *attempt) for key, attempts in zip(batch["key"], answers) for attempt in attempts]
+                yield pd.DataFrame(rows, columns=["key", "attempt", "http_status", "source_url", "payload", "error"])
 
     return run
 
