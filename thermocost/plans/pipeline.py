@@ -314,7 +314,7 @@ def rebuild_marts_job(wh: Warehouse, seed: DataFrame, model: CostModel = DEFAULT
         for column, n in counts.items()
         if n and column not in ("rows", "with_temperature")
     }
-    repeated = fact.groupBy(*key).count().where("count > 1").count()
+    repeated = fact.select(*key).repartition(*staging.PLACE).groupBy(*key).count().where("count > 1").count()
     if repeated:
         problems["fact primary_key"] = repeated
     if in_hourly["rows"] != in_fact["with_temperature"]:
