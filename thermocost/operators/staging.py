@@ -53,13 +53,19 @@ def merge_partials(
     ).select(*[c for c in columns(STAGING) if c in KEY or c in descriptive or c in measured], "first_seq", "last_seq")
 
 
-def upsert_staging(raw: DataFrame, together: list[str] = PLACE) -> DataFrame:
+TASK_ROWS = 500_000  # rows that a task sorts in memory with all their texts
+
+
+def upsert_staging(raw: DataFrame, together: list[str] = PLACE, rows: int | None = None) -> DataFrame:
     """Current staging rows from the load log (one per natural key).
 
     Rows that agree in ``together``, a part of the key, end up in one task; a
-    caller who joins by run next may name the run alone.
+    caller who joins by run next may name the run alone. With all columns the
+    reduction sorts rows that are many times larger than they are when shuffled, by
+    which Spark sizes its tasks; given the number of ``rows``, no task gets more than it can hold.
     """
-    return merge_partials(as_partial(raw.repartition(*together))).select(*columns(STAGING))
+    tasks = [] if rows is None else [max(1, -(-rows // TASK_ROWS))]
+    return merge_partials(as_partial(raw.repartition(*tasks, *together))).select(*columns(STAGING))
 
 
 def conform_schema(df: DataFrame, schema: T.StructType = WEATHER_HOURLY_RAW) -> DataFrame:

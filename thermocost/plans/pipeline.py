@@ -27,7 +27,7 @@ from .. import schemas
 from ..schemas import STAGING, columns
 from ..session import scratch_path
 from ..sources import fetch, payloads
-from ..sources.run_tables import RunTable, run_ids
+from ..sources.run_tables import RunTable, of_runs, run_ids
 from ..sources.tables import Inputs, table_path
 from .warehouse import TABLE_SCHEMAS, Warehouse
 
@@ -272,7 +272,8 @@ def current_staging(wh: Warehouse) -> RunTable:
     if last is None or last["max_seq"] < logged:
         log_rows = wh.read("weather_hourly_raw")
         touched = run_ids(log_rows if last is None else log_rows.where(F.col("load_seq") > last["max_seq"]))
-        table.replace(staging.upsert_staging(log_rows if last is None else log_rows.where(F.col("run_id").isin(touched))), touched)
+        changed = log_rows if last is None else of_runs(log_rows, touched)
+        table.replace(staging.upsert_staging(changed, rows=changed.count()), touched)
         wh.commit([("staging", table.path, "replace", logged)])
     return table
 
