@@ -9,10 +9,11 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from thermocost.functions.joins import spread_join
-from thermocost.operators import ingest, marts, staging
+from thermocost.operators import history, ingest, marts, staging
 from thermocost.plans import jobs, pipeline
 from thermocost.plans.context import JobContext
 from thermocost.plans.warehouse import Warehouse
+from thermocost.sources import run_tables
 
 from .builders import day, dim, raw
 
@@ -126,3 +127,21 @@ def test_commit_log_is_read_from_the_latest_replace(spark, tmp_path):
     again = Warehouse(spark, str(tmp_path))
     assert [r["table_name"] for r in sorted(again._log(), key=lambda r: r["seq"])] == ["weather_hourly_raw"] * 2 + ["dim_location", "weather_hourly_raw"]
     assert again.read("weather_hourly_raw").count() == 3
+
+
+def test_staging_tasks_are_sized_by_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "TASK_ROWS", 4)
+    wh = Warehouse(spark, str(tmp_path))
+    wh.append_log_rows("weather_hourly_raw", raw(spark, [r for run in range(40) for r in day(f"r{run}", "a", [(1, 2)])]), "load_seq")
+    monkeypatch.setattr(run_tables, "FIRST_LOAD", 2)
+    stored = pipeline.current_staging(wh).read()
+    assert stored.count() == 40
+    assert len(stored.inputFiles()) > 5
+
+
+def test_price_estimates_and_their_errors_read_the_log_once(spark, data_dir, monkeypatch):
+    seen = []
+    errors = history.estimate_errors
+    monkeypatch.setattr(history, "estimate_errors", lambda estimates, current: seen.append(current) or errors(estimates, current))
+    assert pipeline.estimate_unpublished_prices(spark, os.path.join(data_dir, "sf0.001")).count() > 0
+    assert _scans_with(seen[0], "weather_hourly_raw", "run_id") == 0
