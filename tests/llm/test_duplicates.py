@@ -117,6 +117,14 @@ def test_exact_duplicates(spark, tmp_path, digits):
     assert found.where("kept").count() == len(groups)
 
 
+def test_state_stores_are_closed_once_committed(spark, tmp_path):
+    stores = spark._jvm.org.apache.spark.sql.execution.streaming.state.StateStore
+    stores.stop()  # what other streams of this session have left open
+    spark.createDataFrame(made_up_rows(), SCHEMA).write.parquet(f"{tmp_path}/docs")
+    exact_duplicates.update_signatures(spark, f"{tmp_path}/docs", f"{tmp_path}/store")
+    assert not stores.isMaintenanceRunning()
+
+
 def test_state_takes_up_new_files(spark, tmp_path):
     source, store = f"{tmp_path}/docs", f"{tmp_path}/store"
     for text in ("a b", "ab", "c"):
