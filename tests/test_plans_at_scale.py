@@ -139,6 +139,16 @@ def test_staging_tasks_are_sized_by_rows(spark, tmp_path, monkeypatch):
     assert len(stored.inputFiles()) > 5
 
 
+def test_quarantine_sizes_its_tasks_by_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "TASK_ROWS", 4)
+    raw(spark, [r for run in range(40) for r in day(f"r{run}", "a", [(None, 2), (3, 4)])]).write.parquet(f"{tmp_path}/weather_hourly_raw.parquet")
+    for table in ("dim_location", "location_seed"):
+        dim(spark, [("a", "A", True)]).write.parquet(f"{tmp_path}/{table}.parquet")
+    tasks = jobs.quarantine_report(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 40
+    assert len(tasks) > 8
+
+
 def test_price_estimates_and_their_errors_read_the_log_once(spark, data_dir, monkeypatch):
     seen = []
     errors = history.estimate_errors

@@ -365,7 +365,8 @@ def run_location_manifest(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows that the mart rebuild sets aside, with the rules they break."""
     t = Inputs(spark, root)
-    return staging.set_aside(staging.upsert_staging(t.weather_hourly_raw), dimension.refresh_dimension(t.dim_location, t.location_seed))
+    current = staging.upsert_staging(t.weather_hourly_raw, rows=t.weather_hourly_raw.count())
+    return staging.set_aside(current, dimension.refresh_dimension(t.dim_location, t.location_seed))
 
 
 # ---- history ---------------------------------------------------------------------------------
