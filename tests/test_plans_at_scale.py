@@ -9,13 +9,13 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from thermocost.functions.joins import spread_join
-from thermocost.operators import history, ingest, marts, staging
+from thermocost.operators import history, ingest, marts, runs, staging
 from thermocost.plans import jobs, pipeline
 from thermocost.plans.context import JobContext
 from thermocost.plans.warehouse import Warehouse
 from thermocost.sources import run_tables
 
-from .builders import day, dim, raw
+from .builders import day, dim, ledger, raw
 
 
 @pytest.fixture
@@ -69,6 +69,23 @@ def test_staging_is_shuffled_once_for_all_that_follows(spark, no_broadcast):
         assert df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(run_id") == 1
 
 
+HISTORY = {
+    "forecast_accuracy": lambda current, status, places: history.forecast_accuracy(current, status),
+    "heating_limit_costs": history.heating_limit_costs,
+    "monthly_cost_history": history.monthly_cost_history,
+}
+
+
+@pytest.mark.parametrize("report", HISTORY)
+def test_hours_of_a_run_stay_together_when_runs_are_compared(spark, no_broadcast, report):
+    current = staging.upsert_staging(raw(spark, day("r1", "a", [(1, 2), (3, 4)]) + day("r2", "a", [(2, 2), (30, 4)])), ["run_id"])
+    status = runs.run_status(ledger(spark, [(f"r{i}", f"2026-06-0{i} 00:00", "success", f"2026-06-0{i} 01:00") for i in (1, 2)]))
+    found = HISTORY[report](current, status, dim(spark, [("a", "A", True)]))
+    assert found.count() > 0
+    exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning(" in line]
+    assert exchanges and not any("forecast_time" in line for line in exchanges)
+
+
 def _scans_with(df, table, column):
     """Scans of ``table`` in the plan that read ``column``."""
     leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
