@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from thermocost.llm import exact_duplicates, mixing, near_duplicates
 
@@ -183,3 +184,13 @@ def test_targets_match_repeated_sharing(spark):
 def test_mix_of_nothing(spark):
     assert mixing.mixed_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     assert mixing.mixed_documents(spark.createDataFrame([(1, None, "s", "x", "y")], SCHEMA)).count() == 0
+
+
+def test_streams_rename_their_files_without_starting_processes(spark, tmp_path, monkeypatch):
+    name, seen, start = "spark.sql.streaming.checkpointFileManagerClass", [], DataStreamWriter.start
+    before = spark.conf.get(name, None)
+    monkeypatch.setattr(DataStreamWriter, "start", lambda self, *a, **k: seen.append(spark.conf.get(name, "")) or start(self, *a, **k))
+    spark.createDataFrame([(1, "a b"), (2, "ab")], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    assert {r["keep_id"] for r in exact_duplicates.exact_duplicates(spark, f"{tmp_path}/docs").collect()} == {1}
+    assert [s.rpartition(".")[2] for s in seen] == ["FileSystemBasedCheckpointFileManager"] * 2
+    assert spark.conf.get(name, None) == before
