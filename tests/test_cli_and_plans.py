@@ -34,8 +34,8 @@ def test_daily_summary_uses_hash_aggregation_and_no_python(spark, data_dir):
     plan = _plan(df)
     assert "HashAggregate" in plan and "SortAggregate" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # Only the two aggregations shuffle; the dimension join is broadcast.
-    assert plan.count("Exchange hashpartitioning") == 2
+    # Both aggregations share one shuffle by run and location; the dimension join is broadcast.
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_scenario_overlay_uses_equi_joins(spark, data_dir):
